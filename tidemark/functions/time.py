@@ -92,17 +92,18 @@ def elapsed_seconds(start: Column | str, end: Column | str, digits: int = 3) ->
     return F.bround(micros_between(start, end) / F.lit(1_000_000.0), digits)
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_micros(t: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less wall-clock time."""
-    return micros_between(_EPOCH, t)
+    return micros_between(_epoch(), t)
 
 
 def micros_to_ntz(micros: Column) -> Column:
     """Inverse of :func:`ntz_micros`."""
-    return _EPOCH + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return _epoch() + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

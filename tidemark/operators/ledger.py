@@ -230,6 +230,13 @@ def distinct_reports(outcomes: DataFrame) -> DataFrame:
     return outcomes.dropDuplicates(["outcome_id"])
 
 
+def unapplied_reports(outcomes: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Reports whose ``outcome_id`` has not been applied yet (so re-applying is a no-op)."""
+    if applied is None:
+        return outcomes
+    return outcomes.join(applied.select("outcome_id").distinct(), "outcome_id", "left_anti")
+
+
 def record_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Apply load reports to the ledger.
 

@@ -1,22 +1,22 @@
-"""Gap-free row numbers in a global order, computed without a single-partition window.
+"""Gap-free row numbers in a global order, without moving all rows into one task.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned on the order, numbered inside each partition
-by a running counter, and shifted by the sizes of all earlier partitions
-(a table with one row per partition, broadcast back).
+``row_number()`` over an unpartitioned window sorts every row in a single
+task.  That is only done here when the input is proven small.  Otherwise rows
+are range-partitioned on the order (Spark samples the boundaries), numbered
+inside each range, and shifted by the sizes of all earlier ranges (a table
+with one row per range, broadcast back).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.session import cut_lineage
 
+# Up to this many rows one task numbers them all.
+SINGLE_TASK_LIMIT = 1_000_000
+
 
 def number_rows(df: DataFrame, order: list, name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the order given by ``order``.
@@ -24,35 +24,23 @@ def number_rows(df: DataFrame, order: list, name: str = "position", start: int =
     ``order`` must be a total order (end it with a unique key) for the
     numbers to be repeatable.
     """
+    if df.limit(SINGLE_TASK_LIMIT + 1).count() <= SINGLE_TASK_LIMIT:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint"))
     spark = df.sparkSession
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    # Fix partition membership so both passes below see the same rows.
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    # Fix range membership so the sizes and the numbering see the same rows.
     ranged = cut_lineage(ranged)
-
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-
-    def count_within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_local"] = range(seen, seen + len(pdf))
-            seen += len(pdf)
-            yield pdf
-
-    local = ranged.mapInPandas(count_within, out_schema)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").count()
     offsets = sizes.select(
         "_part",
-        (F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
+        F.coalesce(
+            F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("bigint"))
+        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )

@@ -101,7 +101,14 @@ def number_versions(df: DataFrame, key: str, order: str, number: str = "version"
     """Within each ``key``, number rows 1, 2, ... by ``order`` and add the next row's ``order``.
 
     ``(key, order)`` must be unique.  The last row of a key gets a null next value.
+    Times travel through pandas as microseconds, so any year is kept.
     """
+    from tidemark.functions.time import micros_to_ntz, ntz_micros
+
+    if isinstance(df.schema[order].dataType, (T.TimestampNTZType, T.TimestampType)):
+        as_micros = df.withColumn(order, ntz_micros(order))
+        out = number_versions(as_micros, key, order, number, next_col)
+        return out.withColumn(order, micros_to_ntz(F.col(order))).withColumn(next_col, micros_to_ntz(F.col(next_col)))
     ranged = _ranged(df, key, [order])
     order_type = ranged.schema[order].dataType
     key_type = ranged.schema[key].dataType
@@ -159,14 +166,14 @@ def number_versions(df: DataFrame, key: str, order: str, number: str = "version"
         nums = pdf.groupby(key, sort=False).cumcount() + 1
         first_key = pdf[key].iloc[0]
         nums = nums + (pdf[key] == first_key) * offset_in.get(part, 0)
-        nxt = pdf.groupby(key, sort=False)[order].shift(-1).astype("object")
+        nxt = pdf.groupby(key, sort=False)[order].shift(-1).astype("Int64")
         follow = next_first.get(part)
         if follow is not None:
             last_key = pdf[key].iloc[-1]
             if follow[0] == last_key:
                 nxt.iloc[len(pdf) - 1] = follow[1]
         pdf[number] = nums.astype("int32")
-        pdf[next_col] = nxt.where(pd.notna(nxt), None)
+        pdf[next_col] = nxt
         yield pdf
 
     return ranged.mapInPandas(apply, out_schema)

@@ -139,13 +139,16 @@ def _submitted_metadata_json(o: Column) -> Column:
     return F.when(o["metadata"].isNotNull(), F.to_json(o["metadata"], {"ignoreNullFields": "false"}))
 
 
-def valid_object_elements(config: DataFrame, sources: DataFrame) -> DataFrame:
+def valid_object_elements(config: DataFrame, sources: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Submitted object elements that can be applied: readable times and a registered source.
 
     Returns the settings in the raw registry shape (times typed, storage and
-    metadata as JSON text) with the ordering columns.
+    metadata as JSON text) with the ordering columns.  Elements listed in
+    ``skip`` (``submission_id``, ``object_index``) are left out.
     """
     e = submitted_objects(config)
+    if skip is not None:
+        e = e.join(skip.select("submission_id", "object_index").distinct(), ["submission_id", "object_index"], "left_anti")
     o = F.col("o")
     start, end = parse_config_time(o["extraction_start"]), parse_config_time(o["extraction_end"])
     readable = (o["extraction_start"].isNull() | start.isNotNull()) & (o["extraction_end"].isNull() | end.isNotNull())
@@ -169,14 +172,14 @@ def valid_object_elements(config: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def upsert_objects(objects: DataFrame, sources: DataFrame, config: DataFrame) -> DataFrame:
+def upsert_objects(objects: DataFrame, sources: DataFrame, config: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Merge submitted objects into the registry by exact name (raw registry shape).
 
     ``sources`` must already include the merged submitted sources.  The last
     applicable element per name supplies all ten settings (nulls included); a
     new name gets a new id under the source of its first applicable element.
     """
-    el = valid_object_elements(config, sources)
+    el = valid_object_elements(config, sources, skip)
     key = F.struct("submitted_at", "submission_id", "object_index")
     settings = F.struct(*OBJECT_SETTINGS)
     per_name = el.groupBy("name").agg(
