@@ -40,6 +40,8 @@ def replace_windows(df: DataFrame, path: str, partition_by: list[str], fmt: str
     """Write ``df`` (with ``window_start``) so each window's earlier rows are replaced, not duplicated."""
     f = writer_format(fmt)
     out = df.withColumn(WINDOW_PARTITION, window_key()).drop("window_start")
+    # One writer per output directory (few, large files); AQE splits a skewed window.
+    out = out.hint("rebalance", *partition_by, WINDOW_PARTITION)
     (out.write.format(f).options(**format_options(f))
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, WINDOW_PARTITION).mode("overwrite").save(path))
