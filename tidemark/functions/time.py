@@ -26,9 +26,23 @@ def iana_zone_names() -> tuple[str, ...]:
     return tuple(sorted(z for z in zoneinfo.available_timezones() if z not in _NOT_ZONES))
 
 
+_ZONE_ARRAYS: dict[int, Column] = {}
+
+
+def _zone_array() -> Column:
+    """All IANA names as one array literal, built once per Spark context (one SQL parse)."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key not in _ZONE_ARRAYS:
+        names = ", ".join("'" + z.replace("'", "''") + "'" for z in iana_zone_names())
+        _ZONE_ARRAYS[key] = F.expr(f"array({names})")
+    return _ZONE_ARRAYS[key]
+
+
 def is_iana_zone(zone: Column | str) -> Column:
     zone = F.col(zone) if isinstance(zone, str) else zone
-    return F.coalesce(zone.isin(list(iana_zone_names())), F.lit(False))
+    return F.coalesce(F.array_contains(_zone_array(), zone), F.lit(False))
 
 
 def safe_zone(zone: Column | str) -> Column:

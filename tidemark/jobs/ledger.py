@@ -134,3 +134,10 @@ def load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     (outcomes,) = _tables(spark, tables_dir, "load_outcomes")
     return M.failure_summary(outcomes)
+
+
+def batch_descriptors(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The loader's JSON descriptor for every batch of the ordered backlog at ``as_of``."""
+    ledger, objects, sources = _tables(spark, tables_dir, "batch_ledger", "extraction_objects", "data_sources")
+    work = L.backlog(L.batch_context(ledger, objects, sources), as_of)
+    return L.batch_descriptors(work, ledger, objects, sources)

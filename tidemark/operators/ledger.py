@@ -273,3 +273,38 @@ def record_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.when(won, F.col("_win.extraction_time")).otherwise(F.col("extraction_time")).alias("extraction_time"),
         F.when(won, F.col("_win.load_time")).otherwise(F.col("load_time")).alias("load_time"),
     )
+
+
+def batch_descriptors(work: DataFrame, ledger: DataFrame, objects: DataFrame, sources: DataFrame) -> DataFrame:
+    """The JSON document a loader receives for each batch of ``work`` (a backlog with ``batch_id``).
+
+    Keys: dsn, query, parameters (the stored window bound texts), array_size,
+    data_file_format, partition_by, storage_path, object_name and batch_id; a
+    missing value is written as null, never omitted.
+    """
+    from tidemark.functions.json import OBJECT_METADATA_SCHEMA, SOURCE_METADATA_SCHEMA, json_build
+
+    meta = F.from_json("metadata", LEDGER_METADATA_SCHEMA)
+    raw = ledger.select(
+        F.col("id").alias("batch_id"),
+        meta["parameters"]["datetime"].alias("parameters"),
+        meta["parameters"]["storage_path"].alias("storage_path"),
+    )
+    omd = F.from_json("metadata", OBJECT_METADATA_SCHEMA)
+    o = objects.select(
+        F.col("id").alias("object_id"), F.col("name").alias("object_name"), "data_file_format",
+        omd["query"].alias("query"), omd["array_size"].alias("array_size"), omd["partition_by"].alias("partition_by"),
+    )
+    s = sources.select(F.col("id").alias("source_id"), F.from_json("metadata", SOURCE_METADATA_SCHEMA)["dsn"].alias("dsn"))
+    j = (
+        work.select("batch_id", "object_id", "source_id")
+        .join(raw, "batch_id")
+        .join(broadcast_if_small(o), "object_id")
+        .join(broadcast_if_small(s), "source_id")
+    )
+    doc = json_build(
+        dsn=F.col("dsn"), query=F.col("query"), parameters=F.col("parameters"), array_size=F.col("array_size"),
+        data_file_format=F.col("data_file_format"), partition_by=F.col("partition_by"),
+        storage_path=F.col("storage_path"), object_name=F.col("object_name"), batch_id=F.col("batch_id"),
+    )
+    return j.select("batch_id", doc.alias("descriptor"))
