@@ -141,3 +141,9 @@ def batch_descriptors(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     ledger, objects, sources = _tables(spark, tables_dir, "batch_ledger", "extraction_objects", "data_sources")
     work = L.backlog(L.batch_context(ledger, objects, sources), as_of)
     return L.batch_descriptors(work, ledger, objects, sources)
+
+
+def backlog_depth(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Queue depth per object: waiting batches, oldest and newest waiting tick, longest wait."""
+    (objects,) = _tables(spark, tables_dir, "extraction_objects")
+    return M.backlog_depth(objects, _context(spark, tables_dir), as_of)

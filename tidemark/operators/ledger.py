@@ -96,10 +96,10 @@ def batch_context(ledger: DataFrame, objects: DataFrame, sources: DataFrame) ->
         F.col("id").alias("source_id"), F.col("name").alias("source_name"), F.col("type").alias("source_type")
     )
     os_ = o.join(broadcast_if_small(s), "source_id")
+    extra = [c for c in ("window_start", "window_end", "storage_path", "prefix_path") if c in t.columns]
     return t.join(broadcast_if_small(os_), "object_id").select(
         "batch_id", "object_id", "object_name", "source_id", "source_name", "source_type",
-        "tick", "status", "attempts", "attempt_limit", "interval_seconds",
-        "window_start", "window_end", "storage_path", "prefix_path",
+        "tick", "status", "attempts", "attempt_limit", "interval_seconds", *extra,
     )
 
 

@@ -150,3 +150,18 @@ def failure_summary(outcomes: DataFrame) -> DataFrame:
     return r.groupBy(F.to_date("read_started_at").alias("day"), "error_message").agg(
         F.count(F.lit(1)).alias("failures"), F.count_distinct("batch_id").alias("batches")
     )
+
+
+def backlog_depth(objects: DataFrame, context: DataFrame, as_of: str) -> DataFrame:
+    """Per registered object, the batches waiting in the work queue at ``as_of`` and how long the oldest waited."""
+    from tidemark.operators.ledger import backlog
+
+    queued = backlog(context, as_of).groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("queued"), F.min("tick").alias("oldest_tick"), F.max("tick").alias("newest_tick")
+    )
+    o = _objects(objects).select("object_id", "name")
+    return o.join(queued, "object_id", "left").select(
+        "object_id", "name", F.coalesce(F.col("queued"), F.lit(0)).cast("bigint").alias("queued"),
+        "oldest_tick", "newest_tick",
+        seconds_between(F.col("oldest_tick"), F.lit(as_of).cast("timestamp_ntz")).alias("max_wait_seconds"),
+    )

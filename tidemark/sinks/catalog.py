@@ -59,6 +59,8 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """
     rows = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         desc = spark.sql(f"DESCRIBE TABLE {database}.{t.name}").collect()
         columns, partitions, in_parts = [], set(), False
         for r in desc:

@@ -55,3 +55,10 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def write_marker(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (empty when nothing matches)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [s.getPath().toString() for s in (found or [])]

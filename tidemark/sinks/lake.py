@@ -93,6 +93,21 @@ def format_options(fmt: str) -> dict[str, str]:
     return opts
 
 
+def read_windows(spark: SparkSession, path: str, schema: str, fmt: str, partition_depth: int,
+                 keys: list[str]) -> DataFrame | None:
+    """Only the ``load_window`` directories of ``keys`` (no listing of the rest of the lake)."""
+    dirs = []
+    levels = "/".join(["*"] * partition_depth)
+    for i in range(0, len(keys), 200):
+        chunk = ",".join(keys[i:i + 200])
+        dirs.extend(fs.glob(spark, f"{path.rstrip('/')}/{levels}/{WINDOW_PARTITION}={{{chunk}}}"))
+    if not dirs:
+        return None
+    f = writer_format(fmt)
+    opts = {k: v for k, v in format_options(f).items() if k != "compression"}
+    return spark.read.format(f).schema(schema).options(**opts).option("basePath", path).load(dirs)
+
+
 def read_lake(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Read a lake folder with a declared schema (partition columns included)."""
     f = writer_format(fmt)
