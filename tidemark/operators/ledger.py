@@ -196,7 +196,6 @@ def append_batches(ledger: DataFrame | None, windows: DataFrame) -> DataFrame:
     window index, so the same inputs always give the same ids.  A missing
     ledger counts as empty.
     """
-    spark = windows.sparkSession
     if ledger is None:
         base = 0
         t = None
@@ -221,7 +220,6 @@ def append_batches(ledger: DataFrame | None, windows: DataFrame) -> DataFrame:
     )
     if t is None:
         return new_rows
-    del spark
     return t.select(*TYPED_LEDGER_COLUMNS).unionByName(new_rows)
 
 

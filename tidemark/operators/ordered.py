@@ -32,9 +32,11 @@ def _ranged(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row within its ``key``."""
+    """Add ``out``: the last non-null ``value`` at or before each row within its ``key``.
+
+    ``value`` must be a whole-number column (e.g. a line number).
+    """
     ranged = _ranged(df, key, order)
-    value_type = ranged.schema[value].dataType
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first_key = last_key = last_val = part = None
@@ -44,19 +46,20 @@ def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: st
             part = int(pdf["_part"].iloc[0])
             if first_key is None:
                 first_key = pdf[key].iloc[0]
-            for k, v in zip(pdf[key], pdf[value]):
-                if k != last_key:
-                    last_key, last_val = k, None
-                if pd.notna(v):
-                    last_val = v
+            tail_key = pdf[key].iloc[-1]
+            tail = pdf.loc[pdf[key] == tail_key, value].dropna()
+            if tail_key != last_key:
+                last_key, last_val = tail_key, None
+            if len(tail):
+                last_val = int(tail.iloc[-1])
         if part is not None:
             yield pd.DataFrame({"_part": [part], "first_key": [first_key], "last_key": [last_key],
-                                "last_val": [last_val]})
+                                "last_val": pd.array([last_val], dtype="Int64")})
 
     key_type = ranged.schema[key].dataType
     summary_schema = T.StructType([
         T.StructField("_part", T.IntegerType()), T.StructField("first_key", key_type),
-        T.StructField("last_key", key_type), T.StructField("last_val", value_type),
+        T.StructField("last_key", key_type), T.StructField("last_val", T.LongType()),
     ])
     rows = sorted(ranged.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_part"])
     # Value carried into each partition's first key from earlier partitions.
@@ -71,7 +74,7 @@ def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: st
             running_key, running_val = r["last_key"], r["last_val"]
 
     out_schema = T.StructType(
-        [f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField(out, value_type)]
+        [f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField(out, T.LongType())]
     )
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,15 +86,15 @@ def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: st
                 started = True
                 cur_key = pdf[key].iloc[0]
                 cur_val = carry_in.get(int(pdf["_part"].iloc[0]))
-            vals = []
-            for k, v in zip(pdf[key], pdf[value]):
-                if k != cur_key:
-                    cur_key, cur_val = k, None
-                if pd.notna(v):
-                    cur_val = v
-                vals.append(cur_val)
+            filled = pdf.groupby(key, sort=False)[value].ffill().astype("Int64")
+            if cur_val is not None:
+                # Rows are sorted by key: the carried key's rows open the batch.
+                filled = filled.mask(filled.isna() & (pdf[key] == cur_key), cur_val)
+            cur_key = pdf[key].iloc[-1]
+            last = filled.iloc[-1]
+            cur_val = None if pd.isna(last) else int(last)
             pdf = pdf.drop(columns=["_part"])
-            pdf[out] = pd.Series(vals, index=pdf.index, dtype="object")
+            pdf[out] = filled
             yield pdf
 
     return ranged.mapInPandas(fill, out_schema)
@@ -122,10 +125,12 @@ def number_versions(df: DataFrame, key: str, order: str, number: str = "version"
             part = int(pdf["_part"].iloc[0])
             if first_key is None:
                 first_key, first_ord = pdf[key].iloc[0], pdf[order].iloc[0]
-            for k in pdf[key]:
-                if k != last_key:
-                    last_key, last_count = k, 0
-                last_count += 1
+            tail_key = pdf[key].iloc[-1]
+            tail_rows = int((pdf[key] == tail_key).sum())
+            if tail_key == last_key and len(pdf) == tail_rows:
+                last_count += tail_rows
+            else:
+                last_key, last_count = tail_key, tail_rows
         if part is not None:
             yield pd.DataFrame({"_part": [part], "first_key": [first_key], "first_ord": [first_ord],
                                 "last_key": [last_key], "last_count": [last_count]})

@@ -145,9 +145,6 @@ def rows_per_grid_window(
     hi = shift_seconds(lo, (count - 1) * step_seconds + length)
     cell = F.floor((ntz_micros(t) - ntz_micros(lo)) / F.lit(step_seconds * 1_000_000)).cast("bigint")
     rows = df.where((t >= lo) & (t < hi)).withColumn("_cell", cell)
-    windows = grid_windows(spark, start, step_seconds, count, length).withColumn(
-        "k", F.monotonically_increasing_id()
-    )
     windows = spark.range(count).select(F.col("id").alias("k")).select(
         "k",
         shift_seconds(lo, F.col("k") * step_seconds).alias("window_start"),
