@@ -191,3 +191,22 @@ def test_synthetic_table_distributions_and_partitioning(spark):
     assert df.where(~F.col("id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")).count() == 0
     again = synthetic_source(spark, n, seed=0).repartition(3)
     assert df.exceptAll(again).count() == 0
+
+
+def test_apply_schema_from_json(spark):
+    from tidemark.sources.files import apply_schema
+
+    # Made up for the test: a JSON-declared schema with a column that does not fit.
+    schema = ('{"type": "struct", "fields": [{"name": "code", "type": "integer", "nullable": true, "metadata": {}},'
+              ' {"name": "id", "type": "string", "nullable": true, "metadata": {}}]}')
+    df = spark.createDataFrame([("a", "7"), ("b", "x")], "id string, code string")
+    assert [tuple(r) for r in apply_schema(df, schema).orderBy("id").collect()] == [(7, "a"), (None, "b")]
+
+
+def test_year_bounds_and_labels(spark):
+    from tidemark.functions.text import format_label
+    from tidemark.functions.time import year_bounds
+
+    lo, hi = year_bounds(F.lit("2023-06-15 10:00:00").cast("timestamp_ntz"), 1, 1)
+    r = spark.range(1).select(lo.alias("lo"), hi.alias("hi"), format_label("description %d", F.lit(42)).alias("d")).first()
+    assert (r["lo"], r["hi"], r["d"]) == (dt.datetime(2022, 1, 1), dt.datetime(2025, 1, 1), "description 42")

@@ -123,3 +123,12 @@ def micros_to_ntz(micros: Column) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
+
+
+def year_bounds(anchor: Column | str, years_back: int, years_ahead: int) -> tuple[Column, Column]:
+    """Year-aligned range around ``anchor``: from January 1 ``years_back`` years earlier to January 1
+    ``years_ahead`` years after the anchor's year (exclusive)."""
+    year_start = F.trunc(_col(anchor), "year")
+    lo = F.add_months(year_start, -12 * years_back)
+    hi = F.add_months(year_start, 12 * (years_ahead + 1))
+    return lo.cast("timestamp_ntz"), hi.cast("timestamp_ntz")

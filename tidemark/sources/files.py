@@ -52,3 +52,23 @@ def format_available(spark: SparkSession, fmt: str) -> bool:
 def multiset_difference(a: DataFrame, b: DataFrame) -> int:
     """Rows in ``a`` not matched in ``b`` plus rows of ``b`` not matched in ``a`` (copies counted)."""
     return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
+def schema_from_json(schema_json: str):
+    """A Spark schema declared as JSON (the ``StructType`` JSON form)."""
+    import json
+
+    from pyspark.sql.types import StructType
+
+    return StructType.fromJson(json.loads(schema_json))
+
+
+def apply_schema(df: DataFrame, schema_json: str) -> DataFrame:
+    """Type ``df`` with a JSON-declared schema: declared columns in declared order, cast safely.
+
+    Values that do not fit the declared type become null (``try_cast``) rather than failing the load.
+    """
+    from pyspark.sql import functions as F
+
+    schema = schema_from_json(schema_json)
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

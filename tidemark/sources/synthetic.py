@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import format_label
 from tidemark.functions.time import micros_to_ntz, ntz_micros
 
 # Creation times are uniform over [2022-01-01, 2025-01-01).
@@ -52,7 +53,7 @@ def synthetic_source(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
         uuid4(seed, code).alias("id"),
         code.cast("int").alias("code"),
         F.concat(F.lit("option "), (F.floor(uniform(seed, "option", code) * 5) + 1).cast("int").cast("string")).alias("option"),
-        F.concat(F.lit("description "), code.cast("string")).alias("description"),
+        format_label("description %d", code).alias("description"),
         normal(seed, "value", code, 400.0, 50.0).alias("value"),
         uniform(seed, "rate", code).alias("rate"),
         created.alias("created_at"),
