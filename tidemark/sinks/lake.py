@@ -3,8 +3,9 @@
 A lake folder holds one object's rows as compressed files under
 ``<partition>=<value>`` directories.  Plain appends keep every copy.  Window
 loads add a ``load_window`` partition level below the object's own
-partitions and overwrite dynamically, so reloading a window replaces exactly
-the rows of that window and leaves every other window alone.
+partitions, naming the window's replacement unit (its day for sub-daily
+windows), and overwrite dynamically: reloading a unit replaces exactly its
+rows and leaves every other unit alone.
 """
 
 from __future__ import annotations
@@ -31,16 +32,37 @@ def partitioned_append(df: DataFrame, path: str, partition_by: list[str], fmt: s
     df.write.format(f).options(**format_options(f)).partitionBy(*partition_by).mode("append").save(path)
 
 
-def window_key(start_col: str = "window_start"):
-    """Directory-safe key of a window start, e.g. ``20231101T000000``."""
-    return F.date_format(F.col(start_col), "yyyyMMdd'T'HHmmss")
+DAY = 86400
 
 
-def replace_windows(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` (with ``window_start``) so each window's earlier rows are replaced, not duplicated."""
+def window_unit_pattern(interval_seconds: int | None) -> str:
+    """Date pattern naming the replacement unit of an object's windows.
+
+    Windows shorter than a day are replaced a whole day at a time (the unit is
+    the day the window starts), so a lake holds one directory per loaded day
+    rather than one per window; longer windows are their own unit.
+    """
+    if interval_seconds is not None and 0 < interval_seconds < DAY:
+        return "yyyyMMdd"
+    return "yyyyMMdd'T'HHmmss"
+
+
+def window_key(start_col: str = "window_start", interval_seconds: int | None = None):
+    """Directory-safe key of a window's replacement unit, e.g. ``20231101``."""
+    return F.date_format(F.col(start_col), window_unit_pattern(interval_seconds))
+
+
+def replace_windows(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                    interval_seconds: int | None = None) -> None:
+    """Write ``df`` (with ``window_start``) so earlier rows of the same units are replaced, not duplicated.
+
+    ``df`` must hold every window of each unit it touches (see
+    :func:`window_unit_pattern`); dynamic partition overwrite then replaces
+    exactly those units and leaves every other one alone.
+    """
     f = writer_format(fmt)
-    out = df.withColumn(WINDOW_PARTITION, window_key()).drop("window_start")
-    # One writer per output directory (few, large files); AQE splits a skewed window.
+    out = df.withColumn(WINDOW_PARTITION, window_key("window_start", interval_seconds)).drop("window_start")
+    # One writer per output directory (few, large files); AQE splits a skewed unit.
     out = out.hint("rebalance", *partition_by, WINDOW_PARTITION)
     (out.write.format(f).options(**format_options(f))
      .option("partitionOverwriteMode", "dynamic")
@@ -93,21 +115,6 @@ def format_options(fmt: str) -> dict[str, str]:
     return opts
 
 
-def read_windows(spark: SparkSession, path: str, schema: str, fmt: str, partition_depth: int,
-                 keys: list[str]) -> DataFrame | None:
-    """Only the ``load_window`` directories of ``keys`` (no listing of the rest of the lake)."""
-    dirs = []
-    levels = "/".join(["*"] * partition_depth)
-    for i in range(0, len(keys), 200):
-        chunk = ",".join(keys[i:i + 200])
-        dirs.extend(fs.glob(spark, f"{path.rstrip('/')}/{levels}/{WINDOW_PARTITION}={{{chunk}}}"))
-    if not dirs:
-        return None
-    f = writer_format(fmt)
-    opts = {k: v for k, v in format_options(f).items() if k != "compression"}
-    return spark.read.format(f).schema(schema).options(**opts).option("basePath", path).load(dirs)
-
-
 def read_lake(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Read a lake folder with a declared schema (partition columns included)."""
     f = writer_format(fmt)
