@@ -35,14 +35,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SMALL: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be within ``limit``.
 
-    The count is one cheap action over a control-sized frame.  Beyond the limit
-    the frame is returned unchanged and Spark plans a shuffle join instead.
+    The count is one cheap action over a control-sized frame, remembered for the
+    same plan over the same files within a session.  Beyond the limit the frame
+    is returned unchanged and Spark plans a shuffle join instead.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(df.inputFiles()), limit)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
