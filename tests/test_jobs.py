@@ -96,7 +96,7 @@ def test_batch_descriptors_carry_every_key(spark, sf001):
         }
 
 
-def test_staged_parallel_load_matches_brute_force_and_cleans_staging(spark, sf001):
+def test_staged_parallel_load_matches_brute_force(spark, sf001):
     got = load.staged_parallel_load(spark, sf001).collect()
     expected = brute_force_load(sf001, "2023-12-01 00:00:00")
     _, windows = duckdb_rows(sf001, sql.statement("ordered_backlog"))
@@ -149,3 +149,23 @@ def test_append_batches_keeps_ledger_and_adds_fresh_ids(spark, sf001):
     assert all(r["status"] == 0 and r["attempts"] == 0 and r["extracted_rows"] is None for r in new)
     planned = ledger.planned_windows(spark, sf001).count()
     assert len(new) == planned
+
+
+def test_staged_loads_leave_no_staging_and_report_each_batch(spark, sf001):
+    from tidemark.operators import ledger as L
+    from tidemark.plans import load as P
+    from tidemark.session import new_run_dir
+    from tidemark.sinks import fs
+
+    run = new_run_dir(spark, "test_staged")
+    sources = read_table(spark, sf001, "data_sources")
+    objects = read_table(spark, sf001, "extraction_objects")
+    ledger_df = read_table(spark, sf001, "batch_ledger")
+    rows = read_table(spark, sf001, "source_rows")
+    reports = P.staged_parallel_load(spark, sources, objects, ledger_df, lambda t: rows, f"{run}/lake", load.DEFAULT_AS_OF)
+    backlog = L.backlog(L.batch_context(ledger_df, objects, sources), load.DEFAULT_AS_OF)
+    assert sorted(r["batch_id"] for r in reports.collect()) == sorted(r["batch_id"] for r in backlog.collect())
+    for t in P.object_targets(objects):
+        assert not fs.exists(spark, f"{t.path(f'{run}/lake')}/_staging")
+        for rel in fs.list_files(spark, t.path(f"{run}/lake")):
+            assert not rel.rsplit("/", 1)[-1].startswith("_SUCCESS")
