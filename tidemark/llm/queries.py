@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import digest_index, jaccard_join, line_cleaning, packing, repeated_bytes
+from tidemark.llm import digest_index, jaccard_join, license_scan, line_cleaning, packing, repeated_bytes, web_archive
 from tidemark.sources.tables import read_table
 
 
@@ -31,3 +31,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document under links of 90 % similarity of three-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from its archive through the capture index."""
+    return web_archive.archive(read_table(spark, tables_dir, "pages"), with_payload=False).drop("payload")
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and rule detections of every document."""
+    return license_scan.scan(read_table(spark, tables_dir, "documents"))
