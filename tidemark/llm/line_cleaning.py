@@ -97,6 +97,19 @@ def _measures(text: Column, max_lost: float) -> Column:
         _let(lines, judged).alias("lines")))
 
 
+def verdict(text: Column, max_lost: float = 0.3, min_words: int = 20, max_repeated_pct: int = 30) -> Column:
+    """The measures and the judgement of one text, as a struct; see ``judge`` for its fields."""
+
+    def judged(m: Column) -> Column:
+        base_failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_pct * m["n_words"])
+        return F.struct(
+            *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+            base_failed.alias("base_failed"), (~base_failed & m["lines"]["enough_left"]).alias("kept"),
+            m["lines"]["lost_chars"].alias("lost_chars"), m["lines"]["clean_text"].alias("clean_text"))
+
+    return _let(_measures(F.coalesce(text, F.lit("")), max_lost), judged)
+
+
 def judge(docs: DataFrame, max_lost: float = 0.3, min_words: int = 20, max_repeated_pct: int = 30) -> DataFrame:
     """Measure and judge each document of ``docs(doc_id, text)``; other columns are not read.
 
@@ -105,9 +118,4 @@ def judge(docs: DataFrame, max_lost: float = 0.3, min_words: int = 20, max_repea
     empty and is rejected; null and repeated ids are returned as they come, one row per input
     row; an empty table gives an empty result.
     """
-    measured = docs.select("doc_id", _measures(F.coalesce("text", F.lit("")), max_lost).alias("m"))
-    base_failed = (F.col("m.n_words") < min_words) | (100 * F.col("m.n_repeat_words") > max_repeated_pct * F.col("m.n_words"))
-    return measured.select(
-        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & F.col("m.lines.enough_left")).alias("kept"),
-        "m.lines.lost_chars", "m.lines.clean_text")
+    return docs.select("doc_id", verdict(F.col("text"), max_lost, min_words, max_repeated_pct).alias("v")).select("doc_id", "v.*")

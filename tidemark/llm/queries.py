@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import digest_index, jaccard_join, license_scan, line_cleaning, packing, repeated_bytes, web_archive
+from tidemark.llm import digest_index, jaccard_join, license_scan, line_cleaning, packing, repeated_bytes, shared_passages, toxicity, web_archive
+from tidemark.llm import unigram_pieces as pieces
 from tidemark.sources.tables import read_table
 
 
@@ -41,3 +42,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and rule detections of every document."""
     return license_scan.scan(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    return toxicity.score(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")).drop("evidence")
+
+
+def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in another document too, with 80 % similarity at least."""
+    return shared_passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def unigram_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's pieces, and whether decoding them restores the text."""
+    return pieces.encode(read_table(spark, tables_dir, "documents"), with_ids=False)
