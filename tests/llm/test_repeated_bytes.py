@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tidemark.llm import repeated_bytes
 from tidemark.llm.repeated_bytes import remove_repeats
 
 
@@ -32,8 +33,9 @@ def test_matches_brute_force(spark, odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("length", [40, 64])
-def test_borders_of_matches(spark, length):
+@pytest.mark.parametrize("length, crowd", [(40, 20_000), (64, 20_000), (64, 1)])
+def test_borders_of_matches(spark, length, crowd, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "CROWD", crowd)
     # Passages cut from one invented text at uneven places, joined with others, and periodic runs.
     base = " ".join(f"w{i * 7919 % 1000}" for i in range(300))
     texts = [base[i:i + 90 + i % 37] + f" {i} " + base[500 - i:560 + i % 50] for i in range(0, 400, 13)]

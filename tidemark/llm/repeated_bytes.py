@@ -12,7 +12,7 @@ of a trigger is the text covered by the strings that it belongs to, so:
   phrase of the dictionary however often the parse repeats it.
 
 Suffixes need comparing over ``length`` bytes only, so equal ones are brought together by
-hash instead of by one global sort.
+trigger and by hash instead of by one global sort.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from tidemark.llm.scratch import stored
 GRAM = 32  # bytes under the rolling hash
 BLOCK = 1 << 20  # bytes of text hashed together
 PHRASES = "doc_id bigint, first int, n int, gram bigint, phrase bigint"
-SUFFIXES = "gram bigint, suffix bigint, doc_id bigint, first int"
+CROWD = 20_000  # phrases of a trigger that one task compares; strings of more are spread by their hash
 
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * 2 + 1
 _BASE = 0x9E3779B97F4A7C15
@@ -101,24 +101,60 @@ def phrases(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, PHRASES)
 
 
-def _suffixes(placed: DataFrame, length: int) -> DataFrame:
-    """The strings that start in the phrases listed for each document, one row each."""
+def _runs(starts: list[int]) -> Iterator[tuple[int, int]]:
+    """Consecutive numbers as (first, how many)."""
+    at = 0
+    for i, x in enumerate(starts):
+        if i + 1 == len(starts) or starts[i + 1] != x + 1:
+            yield starts[at], i + 1 - at
+            at = i + 1
+
+
+def _spelled(placed: DataFrame, length: int) -> DataFrame:
+    """The bytes of each phrase listed for a document; for crowded triggers, one hashed string for each start instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, suffix, doc, first = [], [], [], []
-            for row_id, text, places in zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), batch["places"].to_pylist()):
+            rows = []
+            for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), batch["places"].to_pylist()):
                 for p in places:
-                    a, k = p["first"], p["n"]
-                    suffix += [xxh3_64_intdigest(text[i:i + length]) for i in range(a, a + k)]
-                    gram += [p["gram"]] * k
-                    doc += [row_id] * k
-                    first += range(a, a + k)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(gram, pa.int64()), pa.array(np.array(suffix, np.uint64).astype(np.int64)), pa.array(doc, pa.int64()),
-                pa.array(first, pa.int32())], ["gram", "suffix", "doc_id", "first"])
+                    a, k, gram = p["first"], p["n"], p["gram"]
+                    if p["crowded"]:
+                        rows += [(gram, xxh3_64_intdigest(text[i:i + length]) - 2**63, None, doc, i) for i in range(a, a + k)]
+                    else:
+                        rows.append((gram, None, text[a:a + k + length - 1], doc, a))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names)
+
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32()]
+    names = ["gram", "suffix", "piece", "doc_id", "first"]
+    return placed.mapInArrow(run, "gram bigint, suffix bigint, piece binary, doc_id bigint, first int")
+
 
-    return placed.mapInArrow(run, SUFFIXES)
+def _equal_suffixes(groups: DataFrame, length: int) -> DataFrame:
+    """Starts whose strings occur more than once among the phrases of a trigger."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for phrases_here in batch["phrases"].to_pylist():
+                seen: set[bytes] = set()
+                again: set[bytes] = set()
+                for p in phrases_here:
+                    piece = p["piece"]
+                    strings = [piece[i:i + length] for i in range(len(piece) - length + 1)]
+                    own = set(strings)
+                    again |= own & seen
+                    seen |= own
+                    if len(own) < len(strings):
+                        again.update(x for x in own if strings.count(x) > 1)
+                for p in phrases_here if again else ():
+                    piece = p["piece"]
+                    starts = [i for i in range(len(piece) - length + 1) if piece[i:i + length] in again]
+                    rows += [(p["doc_id"], p["first"] + a, n) for a, n in _runs(starts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, types)], ["doc_id", "first", "n"])
+
+    types = [pa.int64(), pa.int32(), pa.int32()]
+    return groups.mapInArrow(run, "doc_id bigint, first int, n int")
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
@@ -132,12 +168,17 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("places"), F.min(F.struct("doc_id", "first", "n")).alias("at"))
     dictionary = stored(dictionary, "dictionary")
     again = shared.join(dictionary.where("places > 1").select("gram", "phrase"), ["gram", "phrase"])
-    listed = dictionary.select("at.doc_id", F.struct("at.first", "at.n", "gram").alias("p")).groupBy("doc_id").agg(F.collect_list("p").alias("places"))
-    suffixes = stored(_suffixes(docs.join(listed, "doc_id"), length), "suffixes")
+    crowded = dictionary.groupBy("gram").agg((F.count("*") > CROWD).alias("crowded"))
+    listed = (dictionary.join(crowded, "gram").select("at.doc_id", F.struct("at.first", "at.n", "gram", "crowded").alias("p"))
+              .groupBy("doc_id").agg(F.collect_list("p").alias("places")))
+    spelled = stored(_spelled(docs.join(listed, "doc_id"), length), "phrases")
+    compared = _equal_suffixes(spelled.where("piece IS NOT NULL").groupBy("gram").agg(
+        F.collect_list(F.struct("piece", "doc_id", "first")).alias("phrases")).select("phrases"), length)
+    suffixes = spelled.where("piece IS NULL").select("gram", "suffix", "doc_id", "first")
     equal = suffixes.groupBy("gram", "suffix").count().where("count > 1").select("gram", "suffix")
     single = suffixes.join(equal, ["gram", "suffix"]).select("doc_id", "first", F.lit(1).alias("n"))
     columns = ["doc_id", "first", "n"]
-    return whole.select(columns).unionByName(again.select(columns)).unionByName(single)
+    return whole.select(columns).unionByName(again.select(columns)).unionByName(compared).unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
