@@ -8,6 +8,7 @@ task are cut into sequences whose lengths are powers of two, which need no paddi
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, loss_tokens bigint")
 OPEN_BINS = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+# Where byte-level tokenizers divide a text before merging bytes.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordTokenizer:
@@ -32,36 +35,30 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.encode_word = tiktoken.Encoding("words", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        for chunk, enc in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self.known[chunk] = np.array(enc.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = []
-        for text in texts:
-            chunks, held = [], ""
-            first, *rest = text.split(" ")
-            held = first
-            for word in rest:
-                if held and not held[-1].isspace():
-                    chunks.append(held)
-                    held = " " + word
-                else:
-                    held += " " + word
-            chunks.append(held)
-            cut.append(chunks)
-        missing = list({c for chunks in cut for c in chunks if c not in self.known})
-        self._learn(missing)
-        known = self.known
-        return [np.frombuffer(b"".join([known[c] for c in chunks]), "<u4") for chunks in cut]
+    def _ids(self, chunk: str) -> bytes:
+        ids = np.array(self.encode_word(chunk), "<u4").tobytes()
+        if len(self.known) < CACHED_WORDS:
+            self.known[chunk] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        known, parts = self.known, []
+        held, *rest = text.split(" ")
+        for word in rest:
+            if held and not held[-1].isspace():
+                parts.append(known.get(held) or self._ids(held))
+                held = " " + word
+            else:
+                held += " " + word
+        parts.append(self._ids(held))
+        return np.frombuffer(b"".join(parts), "<u4")
 
 
 class Packer:
@@ -137,7 +134,7 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
     power of two where a limit or the end of a task closes them early.  Equal rows are packed
     once each; an empty table gives no pieces.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     most_loss = max_loss_tokens or max_tokens
     prompted = "prompt" in examples.columns
     rows = examples.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
@@ -147,7 +144,6 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordTokenizer(path)
         packer = Packer(TaskContext.get().partitionId() << 40, max_tokens, max_segments, most_loss)
 
@@ -163,9 +159,8 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256).to_pydict()
-                texts = encoder.encode(part["text"])
-                prompts = encoder.encode(part["prompt"]) if prompted else [np.zeros(0, "<u4")] * len(texts)
-                for doc, prompt, ids in zip(part["doc_id"], prompts, texts):
+                for doc, text, before in zip(part["doc_id"], part["text"], part.get("prompt") or [""] * len(part["text"])):
+                    prompt, ids = encoder.encode(before), encoder.encode(text)
                     loss = np.ones(len(prompt) + len(ids) + 1, bool)
                     loss[:len(prompt)] = False
                     packer.add(doc, np.concatenate([prompt, ids, np.array([end_id], "<u4")]), loss)
