@@ -26,12 +26,14 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 DISGUISE_COST, DROP_COST = 0.5, 0.2
 TRAINING_ROWS = 40_000  # labelled texts that the weights are learned from at most
+CACHED_WORDS = 1_000_000
 MODEL_SIZE = 20_000  # stems kept in the model at most
 SUPPORT = 0.03  # share of the toxic texts that a stem must occur in
 STEMS = range(3, 8)
 
 _SUSPECT = re.compile(r"[0-9@$!|+(*]|(.)\1\1")
 _SPACED = re.compile(r"(?:(?<=\s)|^)(?:\S[ ._-]+){2,}\S(?=\s|$)")
+_ROW = re.compile(r"([*$@|+!])\1\1+$|!+$")
 _EDGES = " \t\r\n.,;:?\"'()[]{}<>#%&-_/\\"
 
 
@@ -40,6 +42,11 @@ def plain(word: str) -> str:
     return word if word.isascii() else "".join(c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c))
 
 
+def bare(word: str) -> str:
+    """A word without punctuation around it and without rows of symbols at its end."""
+    return _ROW.sub("", word.strip(_EDGES)).strip(_EDGES)
+
+
 class Restorer:
     """Decodes disguised words with a character trigram model."""
 
@@ -81,7 +88,7 @@ def words_of(text: str) -> set[str]:
 
 
 def stems(word: str, restorer: Restorer) -> set[str]:
-    restored = restorer.restore(word.strip(_EDGES)).strip("!*$|+@")
+    restored = restorer.restore(bare(word))
     return {restored + "."} | {restored[:k] for k in STEMS if len(restored) >= k} if len(restored) > 2 else set()
 
 
@@ -165,9 +172,9 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFra
         known: dict[str, float] = {}
 
         def weigh(word: str) -> float:
-            if len(known) > 1_000_000:
-                known.clear()
-            known[word] = value = max((model.get(s, 0.0) for s in stems(word, restorer)), default=0.0)
+            value = max((model.get(s, 0.0) for s in stems(word, restorer)), default=0.0)
+            if len(known) < CACHED_WORDS:
+                known[word] = value
             return value
 
         for batch in batches:
@@ -176,7 +183,7 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFra
                 telling = {w: p for w in words_of(text or "") if (p := known[w] if w in known else weigh(w))}
                 # Further telling words bring the score nearer to that of the strongest one.
                 scores.append(max(telling.values()) * (1 - 0.05 / len(telling)) if telling else 0.02)
-                evidence.append(sorted({restorer.restore(w.strip(_EDGES)) for w in telling}))
+                evidence.append(sorted({restorer.restore(bare(w)) for w in telling}))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores, pa.float64()),
                                               pa.array([int(s >= threshold) for s in scores], pa.int32()), pa.array(evidence, pa.list_(pa.string()))],
                                              ["doc_id", "held_out", "score", "predicted", "evidence"])
