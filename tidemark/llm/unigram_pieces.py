@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 BYTE_PENALTY = 10.0
 
 
@@ -86,24 +86,26 @@ class PieceModel:
     def encode(self, data: bytes) -> list[int]:
         """The best pieces for bytes in which spaces are markers."""
         base, check, value, scores, n = self.trie.base, self.trie.check, self.trie.value, self.scores, len(data)
-        best, back = [0.0] + [-math.inf] * n, [(0, 0)] * (n + 1)
+        byte_score, worst = self.byte_score, -math.inf
+        best, last, start = [0.0] + [worst] * n, [0] * (n + 1), [0] * (n + 1)
         for i in range(n):
-            here = best[i]
-            if here + self.byte_score > best[i + 1]:
-                best[i + 1], back[i + 1] = here + self.byte_score, (i, self.byte_ids[data[i]])
-            node = 0
-            for j in range(i, n):
+            here, node, j = best[i], 0, i
+            if here + byte_score > best[i + 1]:
+                best[i + 1], last[i + 1], start[i + 1] = here + byte_score, self.byte_ids[data[i]], i
+            while j < n:
                 child = base[node] + data[j] + 1
                 if check[child] != node:
                     break
-                node = child
+                node, j = child, j + 1
                 piece = value[node]
-                if piece >= 0 and here + scores[piece] > best[j + 1]:
-                    best[j + 1], back[j + 1] = here + scores[piece], (i, piece)
+                if piece >= 0:
+                    score = here + scores[piece]
+                    if score > best[j]:
+                        best[j], last[j], start[j] = score, piece, i
         ids = []
         while n:
-            n, piece = back[n]
-            ids.append(piece)
+            ids.append(last[n])
+            n = start[n]
         return ids[::-1]
 
     def decode(self, ids: list[int]) -> str:
@@ -125,16 +127,17 @@ class WordEncoder:
             literal = [self.model.byte_ids[b] for b in SPACE.encode()]
             tail = [i for part in rest for i in literal + self.model.encode(part.replace(" ", SPACE).encode())]
             return np.concatenate([self.encode(first), np.array(tail, "<u4")])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         out, known, gap = [], self.known, ""
         for word in text.split(" ") if self.model.splits else [text.replace(" ", SPACE)]:
             gap += SPACE
             if word:  # runs of spaces go with the next word
                 chunk, gap = gap + word, ""
-                if chunk not in known:
-                    known[chunk] = np.array(self.model.encode(chunk.encode()), "<u4").tobytes()
-                out.append(known[chunk])
+                ids = known.get(chunk)
+                if ids is None:
+                    ids = np.array(self.model.encode(chunk.encode()), "<u4").tobytes()
+                    if len(known) < CACHED_WORDS:
+                        known[chunk] = ids
+                out.append(ids)
         if gap:
             out.append(np.array(self.model.encode(gap.encode()), "<u4").tobytes())
         return np.frombuffer(b"".join(out), "<u4")
