@@ -191,12 +191,13 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
 
     members = signed.where("node IS NOT NULL").select("node", F.explode("regions").alias("region"))
     shared = members.groupBy("region").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    near = members.join(shared, "region").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    # Both sides grow with the corpus, so the join is planned alike at every size.
+    near = members.join(shared.hint("merge"), "region").select(F.col("node").alias("a"), F.col("least").alias("b"))
     families = stored(components(near).toDF("node", "family").join(nodes, "node"), "families")
 
     parts = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     wanted = families.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "node", "family", "copies")
-    sets = stored(_with_shingles(texts.join(wanted, "doc_id").dropDuplicates(["node"]), width), "families-with-shingles")
+    sets = stored(_with_shingles(texts.join(wanted.hint("merge"), "doc_id").dropDuplicates(["node"]), width), "families-with-shingles")
     placed = sets.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     blocks = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .groupBy("family", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
