@@ -103,12 +103,28 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, SIGNED)
 
 
-def _common(sets: list[np.ndarray], rows: np.ndarray, pivot: int) -> np.ndarray:
-    """Sizes of the intersections of one set with those in ``rows``."""
-    sizes = np.array([len(sets[r]) for r in rows])
-    flat = np.concatenate([sets[r] for r in rows])
-    at = np.minimum(np.searchsorted(sets[pivot], flat), len(sets[pivot]) - 1)
-    return np.add.reduceat((sets[pivot][at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+def _common(sets: list[np.ndarray], pivots: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every pivot with every set, as products of incidence matrices."""
+    flat = np.concatenate(sets)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    terms = np.unique(np.concatenate(pivots))
+    at = np.minimum(np.searchsorted(terms, flat), len(terms) - 1)
+    held = terms[at] == flat
+    row, at = row[held], at[held]
+    if len(pivots) == len(sets):  # what only one set has is in no intersection but its own
+        often = np.bincount(at, minlength=len(terms)) > 1
+        at, row = (np.cumsum(often) - 1)[at[often[at]]], row[often[at]]
+    total = np.zeros((len(pivots), len(sets)), np.float32)
+    order = np.argsort(at, kind="stable")
+    at, row = at[order], row[order]
+    place = {id(s): k for k, s in enumerate(sets)}
+    rows = [place[id(p)] for p in pivots]
+    for start in range(0, int(at[-1]) + 1 if len(at) else 0, 4096):
+        low, high = np.searchsorted(at, (start, start + 4096))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[low:high], at[low:high] - start] = 1
+        total += has[rows] @ has.T
+    return total.astype(np.int64)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -118,25 +134,25 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     found = np.zeros((n, n), bool)
     reach = 2 * (1 - percent / 100) + 1e-9
 
-    def against(rows: np.ndarray, pivot: int) -> np.ndarray:
-        common = _common(sets, rows, pivot)
-        union = sizes[rows] + sizes[pivot] - common
-        found[pivot, rows[100 * common >= percent * union]] = True
+    def compare(pivots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        common = _common([sets[r] for r in rows], [sets[p] for p in pivots])
+        union = sizes[pivots][:, None] + sizes[rows][None, :] - common
+        found[np.ix_(pivots, rows)] |= 100 * common >= percent * union
         return 1 - common / union
 
     def join(rows: np.ndarray) -> None:
-        pivots = rows[:: max(len(rows) // 8, 1)][:8]
         if len(rows) > LEAF:
-            distance = np.array([against(rows, p) for p in pivots])
+            distance = compare(rows[:: len(rows) // 8][:8], rows)
             near = distance <= distance.min(axis=0) + reach
-            if near.sum(axis=1).max() <= 0.8 * len(rows):
+            if (near.sum(axis=1) ** 2).sum() <= 0.5 * len(rows) ** 2:  # else division saves nothing
                 for cell in near:
                     join(rows[cell])
                 return
-        for p in rows:
-            against(rows, p)
+        if len(rows):
+            compare(rows, rows)
 
     join(np.arange(n))
+    np.fill_diagonal(found, True)
     return found | found.T
 
 
