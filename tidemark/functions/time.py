@@ -40,6 +40,10 @@ def _zone_array() -> Column:
     return _ZONE_ARRAYS[key]
 
 
+# IANA names that Java's zone list lacks, and the same zones under names that it has.
+JAVA_NAMES = {"ROC": "Asia/Taipei", "GMT+0": "GMT", "GMT-0": "GMT"}
+
+
 def is_iana_zone(zone: Column | str) -> Column:
     zone = F.col(zone) if isinstance(zone, str) else zone
     return F.coalesce(F.array_contains(_zone_array(), zone), F.lit(False))
@@ -48,7 +52,8 @@ def is_iana_zone(zone: Column | str) -> Column:
 def safe_zone(zone: Column | str) -> Column:
     """The zone name when it is an IANA name as written, else 'UTC'."""
     zone = F.col(zone) if isinstance(zone, str) else zone
-    return F.when(is_iana_zone(zone), zone).otherwise(F.lit("UTC"))
+    known = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in JAVA_NAMES.items() for x in pair]), zone), zone)
+    return F.when(is_iana_zone(zone), known).otherwise(F.lit("UTC"))
 
 
 def wall_clock(t: Column | str, zone: Column | str) -> Column:

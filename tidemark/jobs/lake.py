@@ -111,8 +111,7 @@ def retroactive_capture(spark: SparkSession, tables_dir: str, as_of: str = "2023
     rows = read_table(spark, tables_dir, "source_rows").select(*SOURCE_COLUMNS)
     tiers = CP.retroactive_tiers(rows, as_of)
     for _ in range(2):
-        (tiers.write.option("partitionOverwriteMode", "dynamic").partitionBy("tier")
-         .mode("overwrite").option("compression", "gzip").parquet(path))
+        CP.capture_write(tiers, path)
     schema = ", ".join(LAKE_SCHEMA.split(", ")[:-1]) + ", tier string"
     return spark.read.schema(schema).parquet(path).select("tier", *SOURCE_COLUMNS)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.session import broadcast_if_small
 
 HEADER = "code;description"
-# ';' followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separator outside quotes while a line is divided; not a character of any text.
+_BREAK = "\uffff"
 _INT_TEXT = r"^-?[0-9]+$"
 
 
@@ -40,6 +40,13 @@ def earliest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(first), ["file_path", "arrived_at"], "left_semi")
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a line, divided at each ``;`` that has no open double quote before it."""
+    # Between quotes, every other stretch of the line is outside them.
+    stretches = F.transform(F.split(line, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(";"), F.lit(_BREAK))).otherwise(s))
+    return F.split(F.array_join(stretches, '"'), _BREAK, -1)
+
+
 def _unquote(field: Column) -> Column:
     """A field wholly inside double quotes loses them."""
     return F.when(
@@ -53,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, r"^\uFEFF", "")).otherwise(text)
     cleaned = lines.withColumn("_text", text).where((F.col("_text") != "") & (F.col("_text") != HEADER))
-    fields = F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1)
+    fields = split_fields(F.col("_text"))
     code_text = F.regexp_replace(_unquote(fields[0]), r"^[ \t]+|[ \t]+$", "")
     two = F.size(fields) == 2
     code = F.when(two & code_text.rlike(_INT_TEXT), code_text.try_cast("int"))

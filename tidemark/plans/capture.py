@@ -44,7 +44,12 @@ def extract_changes(df: DataFrame, start: str, end: str, as_of: str) -> tuple[st
 
 
 def snapshot_write(df: DataFrame, path: str, extraction_date: str) -> None:
-    """Write ``df`` as the snapshot of ``extraction_date``, replacing only that date's partition."""
-    (df.withColumn("extraction_date", F.lit(extraction_date).cast("date"))
-     .write.option("partitionOverwriteMode", "dynamic").partitionBy("extraction_date")
-     .mode("overwrite").parquet(path))
+    """Write ``df`` as the snapshot of ``extraction_date``, replacing that date's partition even if ``df`` is empty."""
+    df.write.mode("overwrite").parquet(f"{path}/extraction_date={extraction_date}")
+
+
+def capture_write(tiers: DataFrame, path: str) -> None:
+    """Write the rows of each tier, replacing its previous capture even if the tier is empty now."""
+    for tier, *_ in RETRO_TIERS:
+        (tiers.where(F.col("tier") == tier).drop("tier").write.mode("overwrite")
+         .option("compression", "gzip").parquet(f"{path}/tier={tier}"))
