@@ -42,6 +42,15 @@ def test_every_token_lies_in_one_piece(spark, sf001, odd_docs, no_docs):
     check(docs, pack(docs).collect())
 
 
+def test_long_white_space(spark):
+    blanks = (" " * 12_000, " \n" * 6_000, "\u3000\x1c" * 6_000, "\t" * 12_000 + " ")
+    docs = spark.createDataFrame([(i, f"{before}{blank}{after}") for i, (blank, before, after) in enumerate(
+        (blank, before, after) for blank in blanks for before in ("", "a", "!") for after in ("", "b", "'s", "7"))], "doc_id int, text string")
+    check(docs, pack(docs).collect())
+    longest = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id int, text string")
+    assert pack(longest, with_ids=False).count() > 1
+
+
 def test_limits_hold_together(spark):
     # Short chat examples made up for the test; only answers bear loss.
     chats = spark.createDataFrame([(i, f"answer {i} " * (i % 9), "question " * (i % 40)) for i in range(300)],

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,105 +24,114 @@ from pyspark.sql import functions as F
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, loss_tokens bigint")
 OPEN_BINS = 16
-CACHED_WORDS = 1_000_000
 # Where byte-level tokenizers divide a text before merging bytes.
-SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# White space of SPLITS in a long run, without the character that goes with a following word.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_GAP = 10_000
+GAPS = re.compile(f"([{BLANK}]{{{LONG_GAP},}}(?:(?=[{BLANK}][^{BLANK}])|\\Z))")
 
 
-class WordTokenizer:
-    """Token ids of texts, remembering the ids of words.
-
-    The tokenizer splits before a space that follows a non-space, so what lies between two such
-    places can be encoded by itself.
-    """
+class Tokenizer:
+    """Token ids of texts.  Long runs of white space, too deep for the splitting pattern, are encoded by themselves."""
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encode_word = tiktoken.Encoding("words", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, chunk: str) -> bytes:
-        ids = np.array(self.encode_word(chunk), "<u4").tobytes()
-        if len(self.known) < CACHED_WORDS:
-            self.known[chunk] = ids
-        return ids
+        self.encode_words, self.encode_gap = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (SPLITS, r"[\s\S]+"))
 
     def encode(self, text: str) -> np.ndarray:
-        known, parts = self.known, []
-        held, *rest = text.split(" ")
-        for word in rest:
-            if held and not held[-1].isspace():
-                parts.append(known.get(held) or self._ids(held))
-                held = " " + word
-            else:
-                held += " " + word
-        parts.append(self._ids(held))
-        return np.frombuffer(b"".join(parts), "<u4")
+        if len(text) < LONG_GAP:
+            return np.array(self.encode_words(text), "<u4")
+        parts = [(self.encode_gap if k % 2 else self.encode_words)(part) for k, part in enumerate(GAPS.split(text))]
+        return np.concatenate([np.array(ids, "<u4") for ids in parts])
+
+
+@lru_cache(maxsize=1)
+def tokenizer_at(path: str) -> Tokenizer:
+    """The tokenizer of a file, loaded once in each Python worker."""
+    return Tokenizer(path)
+
+
+class Sequence:
+    """An open sequence: free tokens, segments and loss-bearing tokens, and the pieces in it."""
+
+    __slots__ = ("tokens", "segments", "loss", "pieces")
+
+    def __init__(self, tokens: int, segments: int, loss: int):
+        self.tokens, self.segments, self.loss, self.pieces = tokens, segments, loss, []
 
 
 class Packer:
     """Places examples into open sequences under limits on tokens, segments and loss-bearing tokens."""
 
     def __init__(self, first_sequence: int, max_tokens: int, max_segments: int, max_loss_tokens: int):
-        self.limits = np.array([max_tokens, max_segments, max_loss_tokens], float)
-        self.free = np.zeros((0, 3))
-        self.bins: list[list[tuple]] = []
+        self.limits = max_tokens, max_segments, max_loss_tokens
+        self.open: list[Sequence] = []
         self.next_id = first_sequence
         self.done: list[tuple] = []
 
     def _emit(self, pieces: list[tuple]) -> None:
         offset = 0
-        for doc, start, ids, loss, total in pieces:
-            self.done.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), total, self.next_id, offset, int(loss.sum()), ids))
+        for doc, start, ids, bare, total in pieces:
+            loss = max(start + len(ids) - max(start, bare), 0)
+            self.done.append((doc, start, len(ids), zlib.crc32(ids), total, self.next_id, offset, loss, ids))
             offset += len(ids)
         self.next_id += 1
 
-    def _close(self, b: int) -> None:
+    def _close(self, sequence: Sequence) -> None:
         """Close a sequence; one that is not full is cut into powers of two."""
-        pieces, length = self.bins.pop(b), int(self.limits[0] - self.free[b, 0])
-        self.free = np.delete(self.free, b, axis=0)
+        self.open.remove(sequence)
+        pieces, length = sequence.pieces, self.limits[0] - sequence.tokens
         while length and length < self.limits[0]:
             size, head = 1 << (length.bit_length() - 1), []
             length -= size
             while size:
-                doc, start, ids, loss, total = pieces.pop(0)
-                head.append((doc, start, ids[:size], loss[:size], total))
+                doc, start, ids, bare, total = pieces.pop(0)
+                head.append((doc, start, ids[:size], bare, total))
                 if len(ids) > size:
-                    pieces.insert(0, (doc, start + size, ids[size:], loss[size:], total))
+                    pieces.insert(0, (doc, start + size, ids[size:], bare, total))
                 size -= len(head[-1][2])
             self._emit(head)
         if pieces:
             self._emit(pieces)
 
-    def add(self, doc, ids: np.ndarray, loss: np.ndarray) -> None:
+    def _choose(self, tokens: int, loss: int) -> Sequence:
+        """The sequence whose free room has the largest dot product with the example, among those that hold it whole if any."""
+        most_tokens, most_segments, most_loss = self.limits
+        wants = tokens / most_tokens**2, 1 / most_segments**2, loss / most_loss**2
+        best, rank = None, (False, -1.0)
+        for s in self.open if tokens < most_tokens else ():
+            if s.loss or not loss:
+                match = s.tokens >= tokens and s.loss >= loss, s.tokens * wants[0] + s.segments * wants[1] + s.loss * wants[2]
+                if match > rank:
+                    best, rank = s, match
+        if best is None or (not rank[0] and len(self.open) < OPEN_BINS):
+            best = Sequence(*self.limits)
+            self.open.append(best)
+        return best
+
+    def add(self, doc, ids: np.ndarray, bare: int = 0) -> None:
+        """Place an example whose first ``bare`` tokens bear no loss."""
         total, start = len(ids), 0
         while start < total:
-            need = np.array([total - start, 1, loss[start:].sum()], float)
-            fits = (self.free[:, 0] > 0) & (self.free[:, 1] > 0) & ((self.free[:, 2] > 0) | (need[2] == 0))
-            whole = fits & (self.free >= need).all(axis=1)
-            if need[0] >= self.limits[0] or not fits.any() or (not whole.any() and len(self.bins) < OPEN_BINS):
-                self.bins.append([])
-                self.free = np.vstack([self.free, self.limits])
-                b = len(self.bins) - 1
-            else:
-                among = whole if whole.any() else fits
-                b = int(np.argmax(np.where(among, (self.free / self.limits) @ (need / self.limits), -1.0)))
-            room = int(min(self.free[b, 0], total - start))
-            if loss[start:start + room].sum() > self.free[b, 2]:
-                room = int(np.searchsorted(np.cumsum(loss[start:]), self.free[b, 2], side="right"))
-            end = start + max(room, 1)
-            self.bins[b].append((doc, start, ids[start:end], loss[start:end], total))
-            self.free[b] -= [end - start, 1, loss[start:end].sum()]
+            chosen = self._choose(total - start, total - max(start, bare))
+            end = min(start + chosen.tokens, total, max(start, bare) + chosen.loss)
+            chosen.pieces.append((doc, start, ids[start:end], bare, total))
+            chosen.tokens -= end - start
+            chosen.segments -= 1
+            chosen.loss -= max(end - max(start, bare), 0)
             start = end
-            if self.free[b, 0] <= 0 or self.free[b, 1] <= 0 or self.free[b, 2] <= 0:
-                self._close(b)
+            if not (chosen.tokens and chosen.segments and chosen.loss):
+                self._close(chosen)
 
     def finish(self) -> None:
-        while self.bins:
-            self._close(len(self.bins) - 1)
+        while self.open:
+            self._close(self.open[-1])
 
 
 def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 1024, max_segments: int = 256,
@@ -144,7 +155,8 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(path)
+        encoder = tokenizer_at(path)
+        end = np.array([end_id], "<u4")
         packer = Packer(TaskContext.get().partitionId() << 40, max_tokens, max_segments, most_loss)
 
         def drain() -> pa.RecordBatch:
@@ -160,10 +172,8 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256).to_pydict()
                 for doc, text, before in zip(part["doc_id"], part["text"], part.get("prompt") or [""] * len(part["text"])):
-                    prompt, ids = encoder.encode(before), encoder.encode(text)
-                    loss = np.ones(len(prompt) + len(ids) + 1, bool)
-                    loss[:len(prompt)] = False
-                    packer.add(doc, np.concatenate([prompt, ids, np.array([end_id], "<u4")]), loss)
+                    prompt = encoder.encode(before)
+                    packer.add(doc, np.concatenate([prompt, encoder.encode(text), end]), len(prompt))
                 if packer.done:
                     yield drain()
         packer.finish()
