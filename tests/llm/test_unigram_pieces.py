@@ -23,7 +23,7 @@ def best_score(model, data):
 def test_divisions_are_the_best(model):
     single = set(model.byte_ids)
     for text in ("the cat", "Donaudampfschiff", "éçà ñandú", "a  b   c", "x" * 40, "日本語 \U0001f600 ok"):
-        ids = WordEncoder(model).encode(text).tolist()
+        ids = WordEncoder(model).encode([text])[0].tolist()
         got = sum(model.byte_score if i in single else model.scores[i] for i in ids)
         assert got == pytest.approx(best_score(model, (SPACE + text.replace(" ", SPACE)).encode()))
 
@@ -34,3 +34,8 @@ def test_texts_come_back(spark, sf001, odd_docs, no_docs):
     for docs in (marked, odd_docs, spark.read.parquet(os.path.join(sf001, "documents.parquet"))):
         rows = encode(docs).collect()
         assert len(rows) == docs.count() and all(r.restored and r.n_pieces == len(r.pieces) for r in rows)
+
+
+def test_words_together_and_alone_agree(model):
+    words = [w.encode() for w in ("", "a", SPACE, "_of", f"{SPACE}information", "\0\0", "ßéñ日本", "zq" * 20, "\U0001f600")]
+    assert model._encode_together(words) == [model._encode_one(w) for w in words]
