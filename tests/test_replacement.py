@@ -1,10 +1,16 @@
 """Rewriting a capture replaces its earlier rows, and long or broken lines parse."""
 
+import datetime as dt
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import wall_clock
 from tidemark.operators.delimited import split_fields
+from tidemark.plans import load as P
 from tidemark.plans.capture import capture_write, retroactive_tiers, snapshot_write
+from tidemark.sinks import fs, lake
 
 
 def test_empty_snapshot_replaces_its_date_only(spark, tmp_path):
@@ -32,3 +38,68 @@ def test_zones_that_java_names_otherwise(spark):
     df = spark.createDataFrame([("ROC",), ("GMT+0",), ("GMT-0",)], "zone string")
     hours = df.select(F.hour(wall_clock(F.lit("2023-11-01 00:00:00").cast("timestamp_ntz"), "zone"))).collect()
     assert [r[0] for r in hours] == [8, 0, 0]
+
+
+QUERY = "SELECT id, code, option, description, value, rate, created_at, updated_at, status, to_char(updated_at, 'YYYY-MM-DD') AS date FROM t WHERE updated_at >= '%(start)s' AND updated_at < '%(end)s'"
+
+
+def source_rows(spark, *hours):
+    """One row made up for the test per hour of 1 November."""
+    return spark.createDataFrame([(str(h), f" a\n{h} ", dt.datetime(2023, 11, 1, h)) for h in hours], "id string, option string, updated_at timestamp_ntz").selectExpr(
+        "id", "1L AS code", "option", "'' AS description", "1D AS value", "2D AS rate", "updated_at AS created_at", "updated_at", "true AS status")
+
+
+def windows(spark, *batches):
+    return spark.createDataFrame([(b, 1, dt.datetime(2023, 11, 1, lo), dt.datetime(2023, 11, 1, hi)) for b, lo, hi in batches],
+                                 "batch_id bigint, object_id bigint, window_start timestamp_ntz, window_end timestamp_ntz")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_reloads_replace_their_own_windows_only(spark, tmp_path, fmt):
+    target, root = P.Target(1, "t", QUERY, fmt, ("date",), "t"), str(tmp_path)
+
+    def load(source, *batches):
+        work = windows(spark, *batches)
+        bounds = P.window_summary(work)[1]
+        counts, read, written = P.load_object_windows(spark, source, target, work, root, bounds)
+        assert read < written
+        return {r.batch_id: r.extracted_rows for r in counts.collect()}
+
+    def held():
+        return sorted((r.batch_id, r.id, r.option) for r in P.read_object_lake(spark, target, root).collect())
+
+    assert load(source_rows(spark, 0, 1, 6), (1, 0, 2), (2, 6, 7)) == {1: 2, 2: 1}
+    assert load(source_rows(spark, 1, 6), (1, 0, 2)) == {1: 1}
+    assert held() == [(1, "1", " a\n1 "), (2, "6", " a\n6 ")]
+    assert load(source_rows(spark, 23), (1, 0, 2)) == {1: 0}
+    assert held() == [(2, "6", " a\n6 ")]
+    assert load(source_rows(spark, 23), (2, 6, 7)) == {2: 0}
+    assert held() == []
+
+
+def test_a_failing_window_leaves_the_others_loaded(spark, tmp_path):
+    objects = spark.createDataFrame([(1, "t", "parquet", "{}", json.dumps({"query": QUERY}))],
+                                    "id bigint, name string, data_file_format string, storage string, metadata string")
+    source = source_rows(spark, 0, 3, 6, 9).withColumn("code", F.when(F.col("id") == "6", F.raise_error(F.lit("damaged row")).cast("bigint")).otherwise(F.col("code")))
+    reports = P.load_backlog(spark, windows(spark, (1, 0, 1), (2, 3, 4), (3, 6, 7), (4, 9, 10)), objects, lambda _: source, str(tmp_path)).collect()
+    assert {r.batch_id: r.succeeded for r in reports} == {1: True, 2: True, 3: False, 4: True}
+    assert "damaged row" in next(r.error_message for r in reports if not r.succeeded)
+
+
+def test_staged_load_can_be_retried(spark, tmp_path, monkeypatch):
+    rows, path = spark.range(8).selectExpr("id", "id % 2 AS date"), str(tmp_path / "t")
+    move, moved = fs.rename, []
+
+    def stops_midway(session, src, dst):
+        if moved:
+            raise IOError("store unavailable")
+        moved.append(dst)
+        move(session, src, dst)
+
+    monkeypatch.setattr(fs, "rename", stops_midway)
+    with pytest.raises(IOError):
+        lake.staged_write(rows, path, ["date"], stage_id="batch-1")
+    monkeypatch.setattr(fs, "rename", move)
+    assert moved and not fs.list_dir(spark, f"{path}/_staging")
+    lake.staged_write(rows, path, ["date"], stage_id="batch-1")
+    assert spark.read.parquet(path).count() == 8

@@ -18,12 +18,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job output and lineage cuts.
 
     Uses the checkpoint directory the cluster names in ``spark.checkpoint.dir``
-    (every executor can reach it).  Only when none is configured, as in local
-    tests, a fresh local folder is created and registered.
+    (every executor can reach it).  Only in local mode may it be unset; then a
+    fresh local folder is created and registered.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tidemark-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
