@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from tidemark.llm.components import components
-from tidemark.llm.jaccard_join import linked, near_duplicates
+from tidemark.llm.jaccard_join import linked, near_duplicates, regions
 
 
 def expected(rows):
@@ -64,6 +64,23 @@ def test_recursive_division_finds_all_pairs():
             assert got[i, j] == (100 * common >= 90 * (len(a) + len(b) - common))
 
 
+def test_linked_sets_share_a_region_and_a_common_line_makes_none():
+    rng = np.random.default_rng(4)
+    new = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    for percent in (80, 90):
+        for size in (*range(1, 40), 100, 333, 1000):
+            for _ in range(20):
+                a = np.unique(new(size))
+                kept = rng.choice(a, rng.integers(size * percent // 100, size + 1), replace=False)
+                b = np.unique(np.concatenate([kept, new(rng.integers(0, size // 5 + 1))]))
+                common = len(np.intersect1d(a, b))
+                if 100 * common >= percent * (len(a) + len(b) - common):
+                    assert len(np.intersect1d(regions(a, percent), regions(b, percent)))
+    line = new(12)
+    keys = [regions(np.unique(np.concatenate([line, new(240)])), 80) for _ in range(300)]
+    assert len(np.unique(np.concatenate(keys))) > 0.995 * sum(map(len, keys))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 501)], "a long, b long")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(101)} | {(500, 500), (501, 500)}

@@ -18,3 +18,11 @@ def test_stages_hand_documents_on(spark, sf001, tables):
         before = len(ids)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_copies_of_80_percent_similarity_are_near_duplicates(spark):
+    # Invented words; the changed one spoils five of 60 shingles in each text, which leaves a similarity of 0.85.
+    words = [f"w{i}" for i in range(64)]
+    texts = [(1, " ".join(words)), (2, " ".join([*words[:30], "changed", *words[31:]])), (3, " ".join(f"v{i}" for i in range(64)))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {1, 3}

@@ -6,8 +6,8 @@ any third set, a pivot.  The join uses this three times:
 * Distance to the empty set is the size of a set.  It puts documents into rings, and those within
   reach of the next ring are replicated to it.
 * In a ring, shingles are dealt by hash to more slices than two linked sets can differ in, so at
-  least one slice is equal.  The contents of slices are the pivots, and documents at distance
-  zero from one share its region.  Overlapping regions form a family; only families are joined.
+  least one slice is equal.  The contents of the fullest slices are the pivots, and documents at
+  distance zero from one share its region.  Overlapping regions form a family; only families are joined.
 * A family is joined recursively: some members are pivots, the others go to the nearest and to all
   that are so near that a partner may lie there.  Large families are joined block by block.
 
@@ -64,23 +64,27 @@ RINGS = _rings()
 
 
 def regions(s: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the regions that a set lies in: those of two sets with the given similarity have one in common."""
+    """Keys of the regions that a set lies in: those of two sets with the given similarity have one in common.
+
+    A set that can differ from its partners in d slices takes part with its d + 1 fullest slices.  All sets
+    order slices alike, so the first slice that two linked sets share is among those of both.  Slices
+    with few shingles, which unrelated texts share through a common line, are mostly left out.
+    """
     keys = []
-    home = int(np.searchsorted(RINGS, len(s), side="right")) - 1
-    reach = int(np.searchsorted(RINGS, len(s) * 100 // percent, side="right")) - 1
+    size, largest = len(s), len(s) * 100 // percent
+    home = int(np.searchsorted(RINGS, size, side="right")) - 1
+    reach = int(np.searchsorted(RINGS, largest, side="right")) - 1
+    mixed = _mix(s)
     for ring in range(home, reach + 1):
-        most = (100 - percent) * 2 * (int(RINGS[ring + 1]) - 1) // (100 + percent)  # shingles that linked sets differ in
-        n = most + 3 if most else 1
-        slices = ((s >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+        end = int(RINGS[ring + 1]) - 1
+        n = (100 - percent) * 2 * end // (100 + percent) * 13 // 10 + 1
+        differ = (100 - percent) * (size + min(largest, end)) // (100 + percent)  # shingles that linked sets differ in at most
+        slices = (((s >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1]]))
-        filled = slices[starts]
-        content = np.add.reduceat(_mix(s), starts)
-        if len(filled) <= most:  # then equal slices may be empty in both sets
-            filled = np.arange(n, dtype=np.uint64)
-            every = np.zeros(n, np.uint64)
-            every[slices[starts].astype(int)] = content
-            content = every
-        keys.append(_mix(content + _mix(filled + np.uint64(ring << 32))))
+        content = np.zeros(n, np.uint64)  # equal slices may also be empty in both sets
+        content[slices[starts]] = np.add.reduceat(mixed, starts)
+        key = _mix(content + _mix(np.arange(n, dtype=np.uint64) + np.uint64(ring << 32)))
+        keys.append(key[np.lexsort((key, -np.bincount(slices, minlength=n)))[:differ + 1]])
     return np.concatenate(keys)
 
 
