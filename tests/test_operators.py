@@ -24,9 +24,8 @@ def _hot_frame(spark, n=3000):
     return spark.createDataFrame(rows, "key string, pos bigint, val bigint")
 
 
-def test_number_rows_distributed_path_matches_row_number(spark, monkeypatch):
+def test_number_rows_matches_row_number(spark):
     df = _hot_frame(spark)
-    monkeypatch.setattr(numbering, "SINGLE_TASK_LIMIT", 10)
     got = numbering.number_rows(df, ["key", "pos"], "n").select("key", "pos", "n").collect()
     expected = df.select("key", "pos", F.row_number().over(Window.orderBy("key", "pos")).alias("n")).collect()
     assert_same_rows(got, expected, "number_rows")

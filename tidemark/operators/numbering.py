@@ -1,10 +1,9 @@
 """Gap-free row numbers in a global order, without moving all rows into one task.
 
 ``row_number()`` over an unpartitioned window sorts every row in a single
-task.  That is only done here when the input is proven small.  Otherwise rows
-are range-partitioned on the order (Spark samples the boundaries), numbered
-inside each range, and shifted by the sizes of all earlier ranges (a table
-with one row per range, broadcast back).
+task.  Instead, rows are range-partitioned on the order (Spark samples the
+boundaries), numbered inside each range, and shifted by the sizes of all
+earlier ranges (a table with one row per range, broadcast back).
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
 
-# Up to this many rows one task numbers them all.
-SINGLE_TASK_LIMIT = 1_000_000
-
 
 def number_rows(df: DataFrame, order: list, name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the order given by ``order``.
@@ -24,13 +20,8 @@ def number_rows(df: DataFrame, order: list, name: str = "position", start: int =
     ``order`` must be a total order (end it with a unique key) for the
     numbers to be repeatable.
     """
-    if df.limit(SINGLE_TASK_LIMIT + 1).count() <= SINGLE_TASK_LIMIT:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint"))
-    spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
     # Fix range membership so the sizes and the numbering see the same rows.
-    ranged = cut_lineage(ranged)
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").count()
     offsets = sizes.select(
