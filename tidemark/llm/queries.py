@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import digest_index, jaccard_join, license_scan, line_cleaning, packing, repeated_bytes, shared_passages, toxicity, web_archive
+from tidemark.llm import (
+    digest_index, fingerprint_links, importance_sampling, jaccard_join, license_scan, line_cleaning, packing, repeated_bytes,
+    shared_passages, toxicity, web_archive,
+)
 from tidemark.llm import unigram_pieces as pieces
 from tidemark.sources.tables import read_table
 
@@ -57,3 +60,13 @@ def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unigram_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and checksum of every document's pieces, and whether decoding them restores the text."""
     return pieces.encode(read_table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and its rank among the tenth that is drawn."""
+    return importance_sampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document under links of at most 4 differing fingerprint bits."""
+    return fingerprint_links.near_duplicates(read_table(spark, tables_dir, "documents"))
