@@ -10,7 +10,7 @@ from tidemark.functions.time import wall_clock
 from tidemark.operators.delimited import split_fields
 from tidemark.plans import load as P
 from tidemark.plans.capture import capture_write, retroactive_tiers, snapshot_write
-from tidemark.sinks import fs, lake
+from tidemark.sinks.tables import LakeTable
 
 
 def test_empty_snapshot_replaces_its_date_only(spark, tmp_path):
@@ -86,20 +86,41 @@ def test_a_failing_window_leaves_the_others_loaded(spark, tmp_path):
     assert "damaged row" in next(r.error_message for r in reports if not r.succeeded)
 
 
-def test_staged_load_can_be_retried(spark, tmp_path, monkeypatch):
-    rows, path = spark.range(8).selectExpr("id", "id % 2 AS date"), str(tmp_path / "t")
-    move, moved = fs.rename, []
+@pytest.mark.parametrize("by_batch", [False, True])
+def test_a_stop_while_days_are_switched_loses_no_other_window(spark, tmp_path, monkeypatch, by_batch):
+    target, root = P.Target(1, "t", QUERY, "parquet", ("date",), "t"), str(tmp_path)
 
-    def stops_midway(session, src, dst):
-        if moved:
-            raise IOError("store unavailable")
-        moved.append(dst)
-        move(session, src, dst)
+    def load(source, *batches):
+        work = windows(spark, *batches)
+        P.load_object_windows(spark, source, target, work, root, P.window_summary(work)[1], by_batch)
+
+    def held():
+        table = P.object_table(spark, target, root, "batch_id bigint" if by_batch else "load_day string")
+        return sorted((r.batch_id, r.id) for r in table.rows().collect())
+
+    load(source_rows(spark, 0, 3), (1, 0, 2), (2, 3, 4))
+    switch = LakeTable.switch_one
+    for before_switch in (True, False):
 
-    monkeypatch.setattr(fs, "rename", stops_midway)
-    with pytest.raises(IOError):
-        lake.staged_write(rows, path, ["date"], stage_id="batch-1")
-    monkeypatch.setattr(fs, "rename", move)
-    assert moved and not fs.list_dir(spark, f"{path}/_staging")
-    lake.staged_write(rows, path, ["date"], stage_id="batch-1")
-    assert spark.read.parquet(path).count() == 8
+        def stops(self, *args):
+            if not before_switch:
+                switch(self, *args)
+            raise IOError("stopped")
+
+        monkeypatch.setattr(LakeTable, "switch_one", stops)
+        with pytest.raises(IOError):
+            load(source_rows(spark, 0, 1, 3), (2, 3, 4))
+        assert held() == [(1, "0"), (2, "3")]
+    monkeypatch.setattr(LakeTable, "switch_one", switch)
+    load(source_rows(spark), (2, 3, 4))
+    assert held() == [(1, "0")]
+
+
+def test_a_source_that_is_down_is_not_tried_for_every_window(spark, tmp_path, monkeypatch):
+    objects = spark.createDataFrame([(1, "t", "parquet", "{}", json.dumps({"query": QUERY}))],
+                                    "id bigint, name string, data_file_format string, storage string, metadata string")
+    tries, load = [], P.load_object_windows
+    monkeypatch.setattr(P, "load_object_windows", lambda *args: tries.append(1) or load(*args))
+    down = source_rows(spark, 0).where(F.raise_error(F.lit("connection refused")).isNull())
+    reports = P.load_backlog(spark, windows(spark, *[(b, b, b + 1) for b in range(20)]), objects, lambda _: down, str(tmp_path)).collect()
+    assert len(tries) == 1 and len(reports) == 20 and not any(r.succeeded for r in reports)

@@ -1,24 +1,16 @@
-"""Lake folders: partitioned appends, window-replacing loads and staged loads.
+"""Lake folders: partitioned appends in the formats that objects ask for.
 
 A lake folder holds one object's rows as compressed files under
-``<partition>=<value>`` directories.  Plain appends keep every copy.  Window
-loads add a ``load_day`` partition level below the object's own partitions,
-the day on which a window starts, and keep each row's window.  Reloading a
-window rewrites its day: the day's rows of other windows stay, those of the
-window are replaced, also by nothing.
+``<partition>=<value>`` directories.  Plain appends keep every copy; what
+replaces rows goes through :mod:`tidemark.sinks.tables`.
 """
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tidemark.sinks import fs
 from tidemark.sources.files import FORMAT_OPTIONS
 
-DAY_PARTITION = "load_day"
 # gzip for the row formats; ORC has no gzip codec and uses zlib (the same deflate algorithm).
 COMPRESSION = {"parquet": "gzip", "json": "gzip", "csv": "gzip", "text": "gzip", "orc": "zlib", "xml": "gzip"}
 
@@ -28,76 +20,9 @@ def writer_format(fmt: str | None) -> str:
 
 
 def partitioned_append(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Append ``df`` under ``path``, one directory per partition value; existing files stay."""
-    f = writer_format(fmt)
-    df.write.format(f).options(**format_options(f)).partitionBy(*partition_by).mode("append").save(path)
-
-
-def load_day(window_start: str = "window_start") -> Column:
-    """Directory-safe day on which a window starts, e.g. ``20231101``."""
-    return F.replace(F.to_date(window_start).cast("string"), F.lit("-"), F.lit(""))
-
-
-def other_windows(earlier: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``earlier`` lake rows of the days on which ``windows`` start: all of them, and those of other windows."""
-    days = windows.select(load_day().alias(DAY_PARTITION)).distinct()
-    same_days = earlier.join(days, DAY_PARTITION, "left_semi")
-    bounds = ["window_start", "window_end"]
-    return same_days, same_days.join(windows.select(*bounds).distinct(), bounds, "left_anti")
-
-
-def replace_days(rows: DataFrame, earlier: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Make ``rows`` all that the lake holds of their days and of those of ``earlier``, which are in it now, each in its ``folder``.
-
-    ``rows`` must not be computed from the folder while it is written.
-    """
+    """Append ``df`` under ``path``, one directory per partition value, in few files each; existing files stay."""
     f = writer_format(fmt)
-    levels = [*partition_by, DAY_PARTITION]
-    rows = rows.withColumn(DAY_PARTITION, load_day())
-    held = earlier.select(*levels, "folder").union(rows.select(*levels, F.lit(None).cast("string")))
-    # A folder that gets no rows is not touched by the write below.
-    emptied = held.groupBy(*levels).agg(F.max("folder").alias("folder"), F.count_if(F.col("folder").isNull()).alias("n")).where("n = 0")
-    folders = [r.folder for r in emptied.select("folder").collect()]
-
-    # One writer per output directory (few, large files); AQE splits a skewed day.
-    (rows.hint("rebalance", *levels).write.format(f).options(**format_options(f))
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*levels).mode("overwrite").save(path))
-    for folder in folders:
-        rows.drop(*levels).limit(0).write.format(f).options(**format_options(f)).mode("overwrite").save(folder)
-
-
-def staged_write(df: DataFrame, table_path: str, partition_by: list[str], fmt: str = "parquet",
-                 stage_id: str | None = None) -> list[str]:
-    """Write under a private staging prefix, then promote the data files into the shared table.
-
-    Success markers and checksum files are not promoted.  The staging prefix is new for each attempt and is
-    removed at its end; an attempt that fails takes back the files that it has promoted, so a retry neither
-    meets them nor repeats their rows.  Returns the promoted files, relative to the table.
-    """
-    spark, table = df.sparkSession, table_path.rstrip("/")
-    stage = f"{table}/_staging/{stage_id or 'load'}-{uuid.uuid4().hex}"
-    f = writer_format(fmt)
-    promoted: list[str] = []
-    try:
-        df.write.format(f).options(**format_options(f)).partitionBy(*partition_by).mode("errorifexists").save(stage)
-        for rel in fs.list_files(spark, stage):
-            if not rel.rsplit("/", 1)[-1].startswith(("_", ".")):
-                fs.rename(spark, f"{stage}/{rel}", f"{table}/{rel}")
-                promoted.append(rel)
-    except Exception:
-        for rel in promoted:
-            fs.delete_own(spark, f"{table}/{rel}")
-        raise
-    finally:
-        fs.delete_own(spark, stage)
-    return promoted
-
-
-def remove_empty_staging(spark: SparkSession, table_path: str) -> None:
-    """Remove the table's staging folder once every staged load has been promoted."""
-    root = f"{table_path.rstrip('/')}/_staging"
-    if fs.exists(spark, root) and not fs.list_dir(spark, root):
-        fs.delete_own(spark, root)
+    df.hint("rebalance", *partition_by).write.format(f).options(**format_options(f)).partitionBy(*partition_by).mode("append").save(path)
 
 
 def format_options(fmt: str) -> dict[str, str]:
@@ -110,8 +35,3 @@ def read_lake(spark: SparkSession, path: str, schema: str, fmt: str = "parquet")
     f = writer_format(fmt)
     opts = {k: v for k, v in format_options(f).items() if k != "compression"}
     return spark.read.format(f).schema(schema).options(**opts).load(path)
-
-
-def row_folder() -> Column:
-    """The folder of a row's file, for a frame that has just been read."""
-    return F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", "^(.*)/", 1), F.lit("+"), F.lit("%2B")))
