@@ -195,11 +195,15 @@ def test_synthetic_table_distributions_and_partitioning(spark):
 def test_apply_schema_from_json(spark):
     from tidemark.sources.files import apply_schema
 
-    # Made up for the test: a JSON-declared schema with a column that does not fit.
+    # Made up for the test: a JSON-declared schema and a value that does not fit it.
     schema = ('{"type": "struct", "fields": [{"name": "code", "type": "integer", "nullable": true, "metadata": {}},'
               ' {"name": "id", "type": "string", "nullable": true, "metadata": {}}]}')
-    df = spark.createDataFrame([("a", "7"), ("b", "x")], "id string, code string")
-    assert [tuple(r) for r in apply_schema(df, schema).orderBy("id").collect()] == [(7, "a"), (None, "b")]
+    df = spark.createDataFrame([("a", "7"), ("b", None), ("c", "x")], "id string, code string")
+    assert [tuple(r) for r in apply_schema(df.where("id < 'c'"), schema).orderBy("id").collect()] == [(7, "a"), (None, "b")]
+    with pytest.raises(Exception, match="code can't be int: x"):
+        apply_schema(df, schema).collect()
+    with pytest.raises(Exception, match="code can't be int: 1.5"):
+        apply_schema(df.selectExpr("id", "1.5D AS code"), schema).collect()
 
 
 def test_year_bounds_and_labels(spark):

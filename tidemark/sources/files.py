@@ -7,7 +7,11 @@ infinities the way they are written, and tell empty strings from nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 NTZ_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -54,21 +58,23 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> int:
     return a.exceptAll(b).count() + b.exceptAll(a).count()
 
 
-def schema_from_json(schema_json: str):
-    """A Spark schema declared as JSON (the ``StructType`` JSON form)."""
-    import json
-
-    from pyspark.sql.types import StructType
-
-    return StructType.fromJson(json.loads(schema_json))
+def strict_cast(value: Column, old: DataType, new: DataType) -> tuple[Column, Column]:
+    """``value`` as type ``new``, and whether that type can't hold it."""
+    cast = value.try_cast(new)
+    misfit = value.isNotNull() & cast.isNull()
+    if isinstance(old, FractionalType) and isinstance(new, IntegralType):
+        misfit = misfit | F.coalesce(cast.cast(old) != value, F.lit(False))
+    return cast, misfit
 
 
 def apply_schema(df: DataFrame, schema_json: str) -> DataFrame:
-    """Type ``df`` with a JSON-declared schema: declared columns in declared order, cast safely.
+    """``df`` with the columns that a schema in Spark's JSON form declares, in its order and types.
 
-    Values that do not fit the declared type become null (``try_cast``) rather than failing the load.
+    A value that can't take its type fails the query that reads it.
     """
-    from pyspark.sql import functions as F
-
-    schema = schema_from_json(schema_json)
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    out, types = [], {f.name: f.dataType for f in df.schema.fields}
+    for field in StructType.fromJson(json.loads(schema_json)).fields:
+        cast, misfit = strict_cast(F.col(field.name), types[field.name], field.dataType)
+        message = F.concat(F.lit(f"{field.name} can't be {field.dataType.simpleString()}: "), F.col(field.name).cast("string"))
+        out.append(F.when(misfit, F.raise_error(message).cast(field.dataType)).otherwise(cast).alias(field.name))
+    return df.select(*out)
