@@ -8,10 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have and still be broadcast.  Control
-# tables (sources, objects, due windows) stay far below this; anything that
-# grows with source data never gets near it and falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest size, as JSON text, that a side may have and still be broadcast.  Control tables (sources, objects,
+# due windows) stay far below this; what grows with source data falls back to a shuffle join.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def work_root(spark: SparkSession) -> str:
@@ -40,16 +39,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 _SMALL: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be within ``limit``.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is within ``limit`` bytes.
 
-    The count is one cheap action over a control-sized frame, remembered for the
+    The size is one cheap action over a control-sized frame, remembered for the
     same plan over the same files within a session.  Beyond the limit the frame
     is returned unchanged and Spark plans a shuffle join instead.
     """
     key = (id(df.sparkSession), df.semanticHash(), tuple(df.inputFiles()), limit)
     if key not in _SMALL:
-        _SMALL[key] = df.limit(limit + 1).count() <= limit
+        size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        _SMALL[key] = (size or 0) <= limit
     return F.broadcast(df) if _SMALL[key] else df
 
 
