@@ -8,6 +8,7 @@ running a job again changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -115,8 +116,10 @@ def upgrade_schema(table: LakeTable) -> DataFrame:
     types = {f.name: f.dataType for f in table.rows().schema.fields}
     wanted = {c: t for c, t in types.items() if c not in levels}
     older: dict[str, list[str]] = {}
-    for partition in table.partitions():
-        held = spark.read.parquet(table.folder(partition)).schema  # reads the footer of one file
+    partitions = table.partitions()
+    with ThreadPoolExecutor(8) as pool:  # each reads the footer of one file
+        schemas = list(pool.map(lambda p: spark.read.parquet(table.folder(p)).schema, partitions))
+    for partition, held in zip(partitions, schemas):
         if {f.name: f.dataType for f in held.fields} != wanted:
             older.setdefault(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in held.fields), []).append(partition)
     reports = [spark.createDataFrame([], "misfits bigint, converted boolean").select(*[F.lit(None).cast(types[c]).alias(c) for c in levels], "*")]
