@@ -62,6 +62,12 @@ def wall_clock(t: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), safe_zone(zone), t)
 
 
+def hour_start(t: Column | str) -> Column:
+    """The start of a zone-less time's hour, whatever hours the session's time zone skips or repeats."""
+    t = _col(t)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.extract(F.lit("SECOND"), t))
+
+
 def shift_seconds(t: Column | str, seconds: Column | str | int) -> Column:
     """``t`` plus a whole number of seconds (wall-clock arithmetic on zone-less times)."""
     t = F.col(t) if isinstance(t, str) else t

@@ -147,3 +147,8 @@ def backlog_depth(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
     """Queue depth per object: waiting batches, oldest and newest waiting tick, longest wait."""
     (objects,) = _tables(spark, tables_dir, "extraction_objects")
     return M.backlog_depth(objects, _context(spark, tables_dir), as_of)
+
+
+def object_window_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (ledger,) = _tables(spark, tables_dir, "batch_ledger")
+    return M.object_window_skew(ledger)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import seconds_between, shift_seconds
+from tidemark.functions.time import hour_start, seconds_between, shift_seconds
 from tidemark.operators.ordered import number_versions
 from tidemark.sources.tables import SOURCE_COLUMNS
 
@@ -20,7 +20,7 @@ ALL_COLUMNS = SOURCE_COLUMNS + ["committed_at"]
 
 
 def _hour_end(t: str = "updated_at"):
-    return shift_seconds(F.date_trunc("hour", F.col(t)), 3600)
+    return shift_seconds(hour_start(t), 3600)
 
 
 def latest_version_key():

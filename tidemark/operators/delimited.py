@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.session import broadcast_if_small
 
 HEADER = "code;description"
-# Stands for a separator outside quotes while a line is divided; not a character of any text.
-_BREAK = "\uffff"
-_INT_TEXT = r"^-?[0-9]+$"
+# Marks a separator outside quotes while a line is divided; where the text holds it itself, it is marked as text.
+_MARK = "\uffff"
+_BREAK, _TEXT = _MARK + ";", _MARK + "t"
+_INT_TEXT = r"^-?[0-9]+\z"
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def earliest_deliveries(lines: DataFrame) -> DataFrame:
 def split_fields(line: Column) -> Column:
     """The fields of a line, divided at each ``;`` that has no open double quote before it."""
     # Between quotes, every other stretch of the line is outside them.
-    stretches = F.transform(F.split(line, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(";"), F.lit(_BREAK))).otherwise(s))
-    return F.split(F.array_join(stretches, '"'), _BREAK, -1)
+    stretches = F.transform(F.split(F.replace(line, F.lit(_MARK), F.lit(_TEXT)), '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(";"), F.lit(_BREAK))).otherwise(s))
+    return F.transform(F.split(F.array_join(stretches, '"'), _BREAK, -1), lambda field: F.replace(field, F.lit(_TEXT), F.lit(_MARK)))
 
 
 def _unquote(field: Column) -> Column:
@@ -57,7 +58,7 @@ def _unquote(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed rows and rejects: ``code``, ``description``, ``valid`` and ``reason`` per data line."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, r"^\uFEFF", "")).otherwise(text)
     cleaned = lines.withColumn("_text", text).where((F.col("_text") != "") & (F.col("_text") != HEADER))
     fields = split_fields(F.col("_text"))

@@ -15,8 +15,8 @@ from tidemark.operators.ordered import carry_forward
 
 LEVELS = ["INFO", "WARN", "ERROR", "CRITICAL"]
 ENTRY_PATTERN = (
-    r"^(\d{2})/(\d{2})/(\d{2})[ \t]+(\d{2}):(\d{2}):(\d{2})[ \t]+(INFO|WARN|ERROR|CRITICAL)"
-    r"[ \t]+([^\s:]+): (.*)$"
+    r"(?s)^(\d{2})/(\d{2})/(\d{2})[ \t]+(\d{2}):(\d{2}):(\d{2})[ \t]+(INFO|WARN|ERROR|CRITICAL)"
+    r"[ \t]+([^\s:]+): (.*)\z"
 )
 
 

@@ -165,3 +165,17 @@ def backlog_depth(objects: DataFrame, context: DataFrame, as_of: str) -> DataFra
         "oldest_tick", "newest_tick",
         seconds_between(F.col("oldest_tick"), F.lit(as_of).cast("timestamp_ntz")).alias("max_wait_seconds"),
     )
+
+
+def object_window_skew(ledger: DataFrame, times: float = 5.0) -> DataFrame:
+    """Rows of each loaded window against the median window of its object; ``skewed`` beyond ``times`` the median.
+
+    Of several loads of a window, the one with the latest tick counts, then the one with the greatest id.
+    """
+    loaded = as_typed(ledger).where(F.col("status") == LOADED).where("extracted_rows IS NOT NULL AND window_start IS NOT NULL")
+    last = loaded.groupBy("object_id", "window_start").agg(F.max(F.struct("tick", "batch_id", "extracted_rows")).alias("load"))
+    medians = last.groupBy("object_id").agg(F.median("load.extracted_rows").alias("median_rows"))
+    rows = F.col("load.extracted_rows")
+    return last.join(medians, "object_id").select(
+        "object_id", "window_start", F.col("load.batch_id").alias("batch_id"), rows.alias("rows_loaded"), "median_rows",
+        F.when(F.col("median_rows") != 0, rows / F.col("median_rows")).alias("ratio"), (rows > times * F.col("median_rows")).alias("skewed"))

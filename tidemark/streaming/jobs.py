@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import hour_start
 from tidemark.operators import changes as C
 from tidemark.operators import delimited as D
 from tidemark.operators import logs as G
@@ -55,7 +56,7 @@ def stream_window_counts(spark: SparkSession, landing: str, state: str, checkpoi
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         hourly = batch.where(F.col("updated_at").isNotNull()).withColumn(
-            "window_start", F.date_trunc("hour", "updated_at").cast("timestamp_ntz"))
+            "window_start", hour_start("updated_at"))
         counts.write(epoch, hourly.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows")))
         pairs.write(epoch, hourly.where(F.col("id").isNotNull()).select("window_start", "id").distinct())
 
