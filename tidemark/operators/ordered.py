@@ -2,183 +2,51 @@
 
 ``Window.partitionBy(key)`` sends every row of a key to one task; a record
 rewritten constantly, or one very large log file, would then be processed by
-a single task.  These operators instead range-partition on ``(key, order)``,
-so a hot key is split across many partitions, scan each partition in order
-with pandas, and stitch the partition boundaries from a summary of one row
-per partition.
+a single task.  These operators range-partition on ``(key, order)`` first, so
+a hot key is split into ranges, run the window within each range, and add
+what earlier or later ranges of the same key contribute.  Only keys at the
+edges of ranges lie in several of them, so that table has about one row per
+range and is broadcast.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.session import cut_lineage
 
 
-def _ranged(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(n, key, *order)
-        .sortWithinPartitions(key, *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    # Partition membership must be the same in the summary pass and the final pass.
-    return cut_lineage(ranged)
+def _ranges(df: DataFrame, key: str, order: list[str], **summaries: Column) -> tuple[DataFrame, DataFrame]:
+    """``df`` with its range ``_part``, and the ``summaries`` of each range of the keys that lie in several."""
+    # Range membership must be the same in both.
+    ranged = cut_lineage(df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+    each = ranged.groupBy(key, "_part").agg(*[c.alias(name) for name, c in summaries.items()])
+    several = each.withColumn("_ranges", F.count(F.lit(1)).over(Window.partitionBy(key))).where("_ranges > 1").drop("_ranges")
+    return ranged, several
 
 
 def carry_forward(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row within its ``key``.
-
-    ``value`` must be a whole-number column (e.g. a line number).
-    """
-    ranged = _ranged(df, key, order)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first_key = last_key = last_val = part = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["_part"].iloc[0])
-            if first_key is None:
-                first_key = pdf[key].iloc[0]
-            tail_key = pdf[key].iloc[-1]
-            tail = pdf.loc[pdf[key] == tail_key, value].dropna()
-            if tail_key != last_key:
-                last_key, last_val = tail_key, None
-            if len(tail):
-                last_val = int(tail.iloc[-1])
-        if part is not None:
-            yield pd.DataFrame({"_part": [part], "first_key": [first_key], "last_key": [last_key],
-                                "last_val": pd.array([last_val], dtype="Int64")})
-
-    key_type = ranged.schema[key].dataType
-    summary_schema = T.StructType([
-        T.StructField("_part", T.IntegerType()), T.StructField("first_key", key_type),
-        T.StructField("last_key", key_type), T.StructField("last_val", T.LongType()),
-    ])
-    rows = sorted(ranged.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_part"])
-    # Value carried into each partition's first key from earlier partitions.
-    carry_in: dict[int, object] = {}
-    running_key, running_val = None, None
-    for r in rows:
-        if r["first_key"] == running_key:
-            carry_in[r["_part"]] = running_val
-        if r["last_key"] == running_key and r["first_key"] == running_key:
-            running_val = r["last_val"] if r["last_val"] is not None else running_val
-        else:
-            running_key, running_val = r["last_key"], r["last_val"]
-
-    out_schema = T.StructType(
-        [f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField(out, T.LongType())]
-    )
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key, cur_val, started = None, None, False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not started:
-                started = True
-                cur_key = pdf[key].iloc[0]
-                cur_val = carry_in.get(int(pdf["_part"].iloc[0]))
-            filled = pdf.groupby(key, sort=False)[value].ffill().astype("Int64")
-            if cur_val is not None:
-                # Rows are sorted by key: the carried key's rows open the batch.
-                filled = filled.mask(filled.isna() & (pdf[key] == cur_key), cur_val)
-            cur_key = pdf[key].iloc[-1]
-            last = filled.iloc[-1]
-            cur_val = None if pd.isna(last) else int(last)
-            pdf = pdf.drop(columns=["_part"])
-            pdf[out] = filled
-            yield pdf
-
-    return ranged.mapInPandas(fill, out_schema)
+    """Add ``out``: the last non-null ``value`` at or before each row within its ``key``, which is never null."""
+    ranged, several = _ranges(df, key, order, _last=F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = several.select(key, "_part", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    here = ranged.withColumn(out, F.last(value, ignorenulls=True).over(so_far))
+    return here.join(F.broadcast(carried), [key, "_part"], "left").withColumn(out, F.coalesce(out, "_carried")).drop("_part", "_carried")
 
 
 def number_versions(df: DataFrame, key: str, order: str, number: str = "version", next_col: str = "next_value") -> DataFrame:
     """Within each ``key``, number rows 1, 2, ... by ``order`` and add the next row's ``order``.
 
-    ``(key, order)`` must be unique.  The last row of a key gets a null next value.
-    Times travel through pandas as microseconds, so any year is kept.
+    ``(key, order)`` must be unique and ``key`` never null.  The last row of a key gets a null next value.
     """
-    from tidemark.functions.time import micros_to_ntz, ntz_micros
-
-    if isinstance(df.schema[order].dataType, (T.TimestampNTZType, T.TimestampType)):
-        as_micros = df.withColumn(order, ntz_micros(order))
-        out = number_versions(as_micros, key, order, number, next_col)
-        return out.withColumn(order, micros_to_ntz(F.col(order))).withColumn(next_col, micros_to_ntz(F.col(next_col)))
-    ranged = _ranged(df, key, [order])
-    order_type = ranged.schema[order].dataType
-    key_type = ranged.schema[key].dataType
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first_key = first_ord = last_key = part = None
-        last_count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = int(pdf["_part"].iloc[0])
-            if first_key is None:
-                first_key, first_ord = pdf[key].iloc[0], pdf[order].iloc[0]
-            tail_key = pdf[key].iloc[-1]
-            tail_rows = int((pdf[key] == tail_key).sum())
-            if tail_key == last_key and len(pdf) == tail_rows:
-                last_count += tail_rows
-            else:
-                last_key, last_count = tail_key, tail_rows
-        if part is not None:
-            yield pd.DataFrame({"_part": [part], "first_key": [first_key], "first_ord": [first_ord],
-                                "last_key": [last_key], "last_count": [last_count]})
-
-    summary_schema = T.StructType([
-        T.StructField("_part", T.IntegerType()), T.StructField("first_key", key_type),
-        T.StructField("first_ord", order_type), T.StructField("last_key", key_type),
-        T.StructField("last_count", T.LongType()),
-    ])
-    rows = sorted(ranged.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["_part"])
-    offset_in: dict[int, int] = {}
-    next_first: dict[int, tuple] = {}
-    running_key, running_count = None, 0
-    for i, r in enumerate(rows):
-        if r["first_key"] == running_key:
-            offset_in[r["_part"]] = running_count
-        single = r["first_key"] == r["last_key"]
-        if single and r["first_key"] == running_key:
-            running_count += r["last_count"]
-        else:
-            running_key, running_count = r["last_key"], r["last_count"]
-        if i + 1 < len(rows):
-            nxt = rows[i + 1]
-            next_first[r["_part"]] = (nxt["first_key"], nxt["first_ord"])
-
-    out_schema = T.StructType(
-        [f for f in ranged.schema.fields if f.name != "_part"]
-        + [T.StructField(number, T.IntegerType()), T.StructField(next_col, order_type)]
-    )
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        part = int(pdf["_part"].iloc[0])
-        pdf = pdf.drop(columns=["_part"])
-        nums = pdf.groupby(key, sort=False).cumcount() + 1
-        first_key = pdf[key].iloc[0]
-        nums = nums + (pdf[key] == first_key) * offset_in.get(part, 0)
-        nxt = pdf.groupby(key, sort=False)[order].shift(-1).astype("Int64")
-        follow = next_first.get(part)
-        if follow is not None:
-            last_key = pdf[key].iloc[-1]
-            if follow[0] == last_key:
-                nxt.iloc[len(pdf) - 1] = follow[1]
-        pdf[number] = nums.astype("int32")
-        pdf[next_col] = nxt
-        yield pdf
-
-    return ranged.mapInPandas(apply, out_schema)
+    ranged, several = _ranges(df, key, [order], _rows=F.count(F.lit(1)), _first=F.min(order))
+    parts = Window.partitionBy(key).orderBy("_part")
+    edges = several.select(key, "_part", F.sum("_rows").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+                           F.lead("_first").over(parts).alias("_after"))
+    rows = Window.partitionBy(key, "_part").orderBy(order)
+    here = ranged.withColumn(number, F.row_number().over(rows)).withColumn(next_col, F.lead(order).over(rows))
+    return here.join(F.broadcast(edges), [key, "_part"], "left").withColumns({
+        number: (F.col(number) + F.coalesce("_before", F.lit(0))).cast("int"), next_col: F.coalesce(next_col, "_after"),
+    }).drop("_part", "_before", "_after")
