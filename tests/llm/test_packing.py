@@ -51,12 +51,19 @@ def test_long_white_space(spark):
     assert pack(longest, with_ids=False).count() > 1
 
 
+def test_end_of_text_is_one_token_and_other_columns_are_not_read(spark):
+    end = "<|endoftext|>"
+    texts = [end, f"a{end}b", f"a {end} b", f"{end}{end}", f" {end}\n\n{end[:-1]}", f"{' ' * 12_000}{end}{' ' * 12_000}x", "plain"]
+    docs = spark.createDataFrame([(i, t, "not read") for i, t in enumerate(texts)], "doc_id int, text string, prompt string")
+    check(docs, pack(docs).collect())
+
+
 def test_limits_hold_together(spark):
     # Short chat examples made up for the test; only answers bear loss.
     chats = spark.createDataFrame([(i, f"answer {i} " * (i % 9), "question " * (i % 40)) for i in range(300)],
                                   "doc_id int, text string, prompt string").coalesce(1)
     per = defaultdict(lambda: [0, 0, 0])
-    for p in pack(chats, max_tokens=128, max_segments=6, max_loss_tokens=64).collect():
+    for p in pack(chats, max_tokens=128, max_segments=6, max_loss_tokens=64, prompt="prompt").collect():
         for k, v in enumerate((p.length, 1, p.loss_tokens)):
             per[p.sequence_id][k] += v
     assert all(t <= 128 and s <= 7 and x <= 64 for t, s, x in per.values())

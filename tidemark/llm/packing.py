@@ -29,6 +29,8 @@ SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|
 # White space of SPLITS in a long run, without the character that goes with a following word.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LONG_GAP = 10_000
+# One token wherever it stands in a text, as the vocabulary defines it.
+END_OF_TEXT = "<|endoftext|>"
 GAPS = re.compile(f"([{BLANK}]{{{LONG_GAP},}}(?:(?=[{BLANK}][^{BLANK}])|\\Z))")
 
 
@@ -43,8 +45,12 @@ class Tokenizer:
         self.encode_words, self.encode_gap = (
             tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
             for pattern in (SPLITS, r"[\s\S]+"))
+        self.end_of_text = np.array([len(ranks)], "<u4")  # the id after those of the merges
 
     def encode(self, text: str) -> np.ndarray:
+        first, *others = text.split(END_OF_TEXT)
+        if others:
+            return np.concatenate([self.encode(first), *[part for text in others for part in (self.end_of_text, self.encode(text))]])
         if len(text) < LONG_GAP:
             return np.array(self.encode_words(text), "<u4")
         parts = [(self.encode_gap if k % 2 else self.encode_words)(part) for k, part in enumerate(GAPS.split(text))]
@@ -135,10 +141,10 @@ class Packer:
 
 
 def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 1024, max_segments: int = 256,
-         max_loss_tokens: int | None = None, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """Tokenize and pack ``examples(doc_id, text[, prompt])``; other columns are not read.
+         max_loss_tokens: int | None = None, end_id: int = 0, with_ids: bool = True, prompt: str | None = None) -> DataFrame:
+    """Tokenize and pack ``examples(doc_id, text)``; other columns are not read.
 
-    Tokens of ``text`` and the closing ``end_id`` bear loss; those of a ``prompt`` column, put
+    Tokens of ``text`` and the closing ``end_id`` bear loss; those of the column named by ``prompt``, put
     before them, do not.  Null prompts and texts count as empty, so an example has at least its
     end id.  Returns one row per piece: doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset, loss_tokens and, unless ``with_ids`` is off, input_ids.  Sequences hold ``max_tokens`` ids, or a
@@ -147,9 +153,8 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     most_loss = max_loss_tokens or max_tokens
-    prompted = "prompt" in examples.columns
     rows = examples.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
-                           *([F.coalesce("prompt", F.lit("")).alias("prompt")] if prompted else []))
+                           *([F.coalesce(prompt, F.lit("")).alias("prompt")] if prompt else []))
 
     schema = PIECES + ", input_ids array<int>" * with_ids
     names = [column.split()[0] for column in schema.split(", ")]
@@ -172,8 +177,8 @@ def pack(examples: DataFrame, tokenizer: str | None = None, max_tokens: int = 10
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256).to_pydict()
                 for doc, text, before in zip(part["doc_id"], part["text"], part.get("prompt") or [""] * len(part["text"])):
-                    prompt = encoder.encode(before)
-                    packer.add(doc, np.concatenate([prompt, encoder.encode(text), end]), len(prompt))
+                    bare = encoder.encode(before)
+                    packer.add(doc, np.concatenate([bare, encoder.encode(text), end]), len(bare))
                 if packer.done:
                     yield drain()
         packer.finish()
