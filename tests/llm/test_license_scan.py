@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 from tidemark.llm.license_rules import rules
 from tidemark.llm.license_scan import PHRASES, scan
@@ -35,3 +36,10 @@ def test_rules_resolve_overlaps(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert {r.doc_id: r.labels for r in scan(docs).collect()} == dict(enumerate(texts.values()))
     assert len(rules()) > 250
+
+
+def test_very_long_texts_take_no_quadratic_time(spark):
+    text = "under the MIT License or the Apache License, Version 2.0, " * 90_000  # 5 MB
+    start = time.time()
+    row = scan(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (row.n_base, row.first_word, row.last_word) == (180_000, 2, 11 * 89_999 + 6) and time.time() - start < 60

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def normalised(text: str | None) -> bytes:
     return b" " + b" ".join((text or "").encode().translate(_WORD_BYTES).split()) + b" "
 
 
+def word_numbers(words: bytes, places: list[int]) -> list[int]:
+    """The numbers of the words that hold or start at ``places`` of normalised text."""
+    if not places:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+    return (np.searchsorted(spaces, places) - 1).tolist()
+
+
 class Scanner:
     def __init__(self) -> None:
         self.rules = rules()
@@ -33,13 +42,13 @@ class Scanner:
         self.keywords = sorted({k for r in self.rules for k in r.keywords})
 
     def phrases(self, words: bytes) -> list[tuple[int, str]]:
-        """(word position, label) of every place where a phrase stands."""
+        """(place, label) of every place where a phrase stands; places count characters."""
         found = []
         for phrase, label in PHRASES.items():
             needle = b" " + phrase.encode() + b" "
             at = words.find(needle)
             while at >= 0:
-                found.append((words.count(b" ", 0, at), label))
+                found.append((at + 1, label))
                 at = words.find(needle, at + 1)
         return found
 
@@ -71,7 +80,8 @@ def scan(docs: DataFrame) -> DataFrame:
     Returns one row per input row: n_words; n_base, first_word and last_word, the number of places
     of the plain phrases and their smallest and largest start; base_labels of the phrases; labels of
     phrases and rules; score, the confidence that the text states a licence; and detections with
-    their word positions.  A null text counts as empty and has no finds.
+    their word positions.  A null text counts as empty and has no finds;
+    the work for a very long one grows with its length.
     """
     columns = [c.split()[0] for c in SCANNED.split(", detections")[0].split(", ")] + ["detections"]
 
@@ -83,12 +93,13 @@ def scan(docs: DataFrame) -> DataFrame:
                 words = normalised(text)
                 base, found = scanner.phrases(words), scanner.detections(words)
                 own = {label for _, label in base}
-                places = [at for at, _ in base]
+                places = word_numbers(words, [at for at, _ in base])
+                firsts, lasts = word_numbers(words, [a for a, *_ in found]), word_numbers(words, [b - 1 for _, b, _ in found])
                 score = max([r.confidence for *_, r in found] + [0.6] * bool(base), default=0.0)
                 out.append((
                     doc, len(words.split()), len(base), min(places, default=None), max(places, default=None), ",".join(sorted(own)),
                     ",".join(sorted(own | {r.label for *_, r in found})), score,
-                    [{"label": r.label, "first_word": words.count(b" ", 0, a) - 1, "last_word": words.count(b" ", 0, b) - 1} for a, b, r in found]))
+                    [{"label": r.label, "first_word": a, "last_word": b} for a, b, (*_, r) in zip(firsts, lasts, found)]))
             place = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())])
             types = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.float64(), pa.list_(place)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types], columns)
