@@ -23,9 +23,18 @@ def test_disguised_words_are_restored(spark, sf001):
 def test_odd_rows(spark, odd_docs, no_docs):
     # Insults spelled in ways made up for the test.
     labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(1000, 1400)], "doc_id int, t boolean").selectExpr("doc_id", "int(t) AS toxic")
-    texts = [(i, "you are an idiot" if i % 4 == 0 else "you are a friend of mine") for i in range(1000, 1400)]
+    texts = [(i, f"you are an idiot {i}" if i % 4 == 0 else f"you are a friend of mine {i}") for i in range(1000, 1400)]
     texts += [(1, "you 1d10t"), (2, "what an i d i o t"), (3, "a friend"), (4, None), (5, "")]
     got = {r.doc_id: r.predicted for r in score(spark.createDataFrame(texts, "doc_id int, text string"), labels).collect()}
     assert [got[i] for i in range(1, 6)] == [1, 1, 0, 0, 0]
     assert score(odd_docs, labels).count() == odd_docs.count()
     assert score(no_docs, labels.limit(0)).count() == 0
+
+
+def test_rare_toxic_words_are_found(spark):
+    # Sixty words made up for the test, each in about one toxic text in sixty.
+    bad = [f"{a}{b}{c}orpu" for a in "bdfgk" for b in "aeiu" for c in "xzv"]
+    texts = [(i, f"note {i} says {bad[i * 7 % 60]} to everyone" if i % 4 == 0 else f"note {i} says hello to everyone") for i in range(8000)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id int, toxic int")
+    rows = [r for r in score(spark.createDataFrame(texts, "doc_id int, text string"), labels).collect() if r.held_out]
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in rows)

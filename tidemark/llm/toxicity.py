@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.scratch import stored
+
 ALPHABET = "^abcdefghijklmnopqrstuvwxyz$"
 # What a character may stand for besides itself.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -27,8 +29,7 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 DISGUISE_COST, DROP_COST = 0.5, 0.2
 TRAINING_ROWS = 40_000  # labelled texts that the weights are learned from at most
 CACHED_WORDS = 1_000_000
-MODEL_SIZE = 20_000  # stems kept in the model at most
-SUPPORT = 0.03  # share of the toxic texts that a stem must occur in
+CHANCE = 1e-6  # greatest odds that a stem's counts are chance
 STEMS = range(3, 8)
 
 _SUSPECT = re.compile(r"[0-9@$!|+(*]|(.)\1\1")
@@ -127,8 +128,9 @@ def language_model(docs: DataFrame) -> Restorer:
 def learn(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> dict[str, float]:
     """Probability that a text is toxic, for stems that point to it beyond chance.
 
-    Reads at most ``TRAINING_ROWS`` rows of ``labels(doc_id, toxic)``, chosen by a hash of the id, and
-    keeps at most the ``MODEL_SIZE`` strongest stems.
+    Reads at most ``TRAINING_ROWS`` rows of ``labels(doc_id, toxic)``, chosen by a hash of the id; equal texts
+    count once, as toxic if one of them is.  A stem counts if nine in ten texts with it are toxic and texts
+    drawn regardless of it would give as many toxic ones with odds of ``CHANCE`` at most, however few they are.
     """
     rows = (labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
@@ -144,15 +146,20 @@ def learn(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> dict[str, f
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([toxic[s] for s in names], pa.int64()),
                                               pa.array([clean[s] for s in names], pa.int64())], ["stem", "toxic", "clean"])
 
-    counted = (docs.join(F.broadcast(rows), "doc_id").select("text", "toxic").mapInArrow(count, "stem string, toxic bigint, clean bigint")
-               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    strong = counted.where("stem = '' OR (toxic >= 3 AND toxic > 9 * clean)").orderBy(F.col("stem") != "", F.desc(F.col("toxic") - 9 * F.col("clean")), "stem")
-    found = {r.stem: (r.toxic, r.clean) for r in strong.limit(MODEL_SIZE).collect()}
-    n_toxic, n_clean = found.pop("", (0, 0))
-    base = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    # A stem must be seen in enough toxic texts to be neither chance nor the mark of a few copied texts.
-    least = max(5, SUPPORT * n_toxic)
-    return {s: (t + base) / (t + c + 1) for s, (t, c) in found.items() if t >= least}
+    texts = docs.join(F.broadcast(rows), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    counted = stored(texts.mapInArrow(count, "stem string, toxic bigint, clean bigint")
+                     .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
+    everything = counted.where("stem = ''").first()
+    if not everything or not everything.toxic or not everything.clean:
+        base = 0.5
+    else:
+        base = everything.toxic / (everything.toxic + everything.clean)
+    # Chernoff's bound on drawing this many toxic texts.
+    n = F.col("toxic") + F.col("clean")
+    share = F.col("toxic") / n
+    clean_part = F.when(F.col("clean") > 0, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    telling = counted.where("stem <> '' AND toxic > 9 * clean").where(n * (share * F.log(share / base) + clean_part) >= -math.log(CHANCE))
+    return {r.stem: (r.toxic + base) / (r.toxic + r.clean + 1) for r in telling.toLocalIterator()}
 
 
 def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
