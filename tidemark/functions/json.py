@@ -22,16 +22,6 @@ SOURCE_METADATA_SCHEMA = (
 OBJECT_METADATA_SCHEMA = "array_size int, query string, partition_by array<string>"
 
 
-def json_field(doc: Column | str, schema: str) -> Column:
-    """Parse JSON text ``doc`` into a struct of ``schema`` (missing keys are null)."""
-    return F.from_json(doc, schema)
-
-
-def json_path_text(doc: Column | str, *keys: str) -> Column:
-    """A nested value as unquoted text, null when any key is missing."""
-    return F.get_json_object(doc, "$." + ".".join(keys))
-
-
 def json_object_keys(doc: Column | str, *keys: str) -> Column:
     """Keys of the JSON object found at ``keys``, in stored order."""
     inner = F.get_json_object(doc, "$." + ".".join(keys)) if keys else doc

@@ -93,11 +93,6 @@ def parse_config_time(text: Column | str) -> Column:
     )
 
 
-def config_time_readable(text: Column | str) -> Column:
-    """True when a configuration time text is present and reads as a time."""
-    return parse_config_time(text).isNotNull()
-
-
 def format_time(t: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Timestamp as text, e.g. the planner's bound texts or a day key."""
     return F.date_format(t, pattern)

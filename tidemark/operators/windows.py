@@ -108,21 +108,6 @@ def project_with_date(df: DataFrame, columns: list[str], time_col: str) -> DataF
     return df.select(*columns, F.to_date(F.col(time_col)).alias("date"))
 
 
-def grid_windows(spark, start: str, step_seconds: int, count: int, length_seconds: int | None = None) -> DataFrame:
-    """``count`` windows ``[start + k*step, start + k*step + length)``, k = 0..count-1."""
-    length = length_seconds or step_seconds
-    k = spark.range(count).select(F.col("id").alias("k"))
-    return k.select(
-        shift_seconds(ts(start), F.col("k") * step_seconds).alias("window_start"),
-        shift_seconds(ts(start), F.col("k") * step_seconds + length).alias("window_end"),
-    )
-
-
-def bucket_of(t: Column | str, bucket_seconds: int) -> Column:
-    """Grid cell of a time: floor(micros since epoch / bucket size)."""
-    return F.floor(ntz_micros(t) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-
-
 def rows_per_grid_window(
     df: DataFrame, time_col: str, start: str, step_seconds: int, count: int, length_seconds: int | None = None,
     distinct_col: str | None = None,

@@ -38,27 +38,7 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dst}")
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (e.g. a staging prefix)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob pattern (empty when nothing matches)."""
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return [s.getPath().toString() for s in (found or [])]
