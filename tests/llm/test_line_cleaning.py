@@ -45,3 +45,18 @@ def test_failing_lines_are_removed(spark):
     body = "\n".join(f"Sentence number {i} says something new about topic {i * i}, and then it ends." for i in range(8))
     row = judge(spark.createDataFrame([(1, f"Home | News | Sport | About\n{body}\nAll rights reserved.")], "doc_id int, text string")).first()
     assert row.kept and row.clean_text == body and row.lost_chars == 47
+
+
+def test_pages_of_navigation_and_templates_go(spark):
+    # Pages invented for the test.
+    menu = "\n".join(f"{a} {b}" for a in ("Home", "World", "Sport", "Travel", "Science") for b in ("news", "today", "archive", "photos"))
+    german = "\n".join(["Zum Inhalt springen", "Diese Seite verwendet Cookies, damit sie besser funktioniert.", "Jetzt anmelden und keine Nachricht mehr verpassen!",
+                        "Impressum und Datenschutz finden Sie hier.", "Alle Rechte vorbehalten."])
+    keywords = " ".join(f"cheap{i} hotel{i}" for i in range(20))
+    body = "\n\n".join(f"Paragraph {i} tells of {i * i} things that happened, one after another." for i in range(8))
+    headed = f"A short title\n\n{body}\n\nThe end"
+    pages = [(1, menu), (2, german), (3, keywords), (4, headed), (5, f"{menu[:60]}\n\n{headed.replace('A short title', 'A short title.')}")]
+    rows = {r.doc_id: r for r in judge(spark.createDataFrame(pages, "doc_id int, text string")).collect()}
+    assert [rows[i].base_failed for i in range(1, 6)] == [False] * 5
+    assert [rows[i].kept for i in range(1, 6)] == [False, False, False, True, True]
+    assert rows[4].clean_text == headed and rows[5].clean_text.startswith("A short title.")

@@ -8,6 +8,8 @@ rejected.  Documents that are too short or repeat themselves are rejected as wel
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +18,31 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# Lines that site templates put around the text.
+# Lines that site templates put around the text, in English, German, French and Spanish.
 BOILERPLATE = (
-    r"(?i)all rights reserved|\bcookies?\b|privacy policy|terms of (use|service)|enable javascript"
+    r"(?iu)all rights reserved|\bcookies?\b|privacy policy|terms of (use|service)|enable javascript"
     r"|lorem ipsum|click here|sign (in|up)\b|log ?in\b|subscribe (now|to our)|powered by|back to top"
     r"|share (this|on)|skip to (main )?content|read more|follow us"
+    r"|alle rechte vorbehalten|datenschutz|impressum|nutzungsbedingungen|hier klicken|jetzt (anmelden|registrieren|abonnieren)"
+    r"|newsletter|nach oben|weiterlesen|mehr erfahren|zum inhalt springen|folgen sie uns"
+    r"|tous droits réservés|politique de confidentialité|mentions légales|conditions d['’]utilisation|cliquez ici"
+    r"|se connecter|s['’]inscrire|lire la suite|en savoir plus|haut de page|suivez-nous"
+    r"|todos los derechos reservados|política de privacidad|aviso legal|términos (de uso|y condiciones)|haga clic"
+    r"|iniciar sesión|suscríbete|leer más|volver arriba|síguenos"
 )
 # Between the entries of menus and breadcrumbs.
 SEPARATOR = r"\s[|»›•·](?=\s)"
 # Decoration stuck to the end of a word: "word***", "WORD!!".
 DECORATED = r"(?<=[^\s!?#*$%&|<>])([#*$%&|<>]{2,}|[!?]{2,})"
 
+# What ends a sentence or a part of one, closing quotes and brackets included.
+ENDED = r"[.!?:;,…。！？；：，、।؟][\"'”’»)\]]*[\x20\x09-\x0D]*$"
+ENTRY_WORDS = 4  # at most in a menu entry
+ENTRIES = 4  # lines in a row that make a menu
+KEYWORDS = 20  # words in a line without any punctuation
+# Before a line that isn't blank; blank lines belong to the line above them.
+LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once even where ``body`` uses it in a lambda."""
@@ -70,10 +86,21 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """True where a line breaks a punctuation, navigation or boilerplate rule; blank lines pass."""
+    """True where a line by itself breaks a punctuation, navigation or boilerplate rule; blank lines pass."""
     n_words = F.size(words_of(line))
     decorated = F.regexp_count(line, F.lit(DECORATED))
-    return ((F.regexp_count(line, F.lit(SEPARATOR)) >= 2) | (F.length(line) < 200) & line.rlike(BOILERPLATE) | (decorated * 3 > n_words))
+    unpunctuated = (n_words >= KEYWORDS) & ~line.rlike(r"\p{IsPunctuation}")
+    return ((F.regexp_count(line, F.lit(SEPARATOR)) >= 2) | (F.length(line) < 200) & line.rlike(BOILERPLATE) | (decorated * 3 > n_words)
+            | unpunctuated)
+
+
+def in_menu(lines: Column) -> Column:
+    """For each line, whether it is one of several short lines in a row that end without punctuation."""
+    entry = F.transform(lines, lambda x: (F.length(x) < 60) & (F.size(words_of(x)) <= ENTRY_WORDS) & ~x.rlike(ENDED))
+    near = lambda flags, i: F.coalesce(F.get(flags, i), F.lit(False))
+    starts = lambda e: F.transform(e, lambda x, i: reduce(and_, [near(e, i + k) for k in range(1, ENTRIES)], x))
+    covered = lambda s: F.transform(s, lambda x, i: reduce(or_, [near(s, i - k) for k in range(1, ENTRIES)], x))
+    return _let(_let(entry, starts), covered)
 
 
 def _measures(text: Column, max_lost: float) -> Column:
@@ -82,7 +109,7 @@ def _measures(text: Column, max_lost: float) -> Column:
     total = lambda ls: F.aggregate(ls, F.lit(0).cast("bigint"), lambda a, x: a + F.length(x))
 
     def judged(ls: Column) -> Column:
-        good = F.filter(ls, lambda x: ~line_fails(x))
+        good = _let(in_menu(ls), lambda menu: F.filter(ls, lambda x, i: ~F.get(menu, i) & ~line_fails(x)))
         return _let(good, lambda g: F.struct(
             F.array_join(g, "\n").alias("clean_text"),
             (total(ls) - total(g)).alias("lost_chars"),
@@ -94,7 +121,7 @@ def _measures(text: Column, max_lost: float) -> Column:
         F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         _let(full(lines), lambda ls: (F.size(ls) - F.size(F.array_distinct(ls))).cast("bigint")).alias("n_dup_lines"),
         repeated_words(w).alias("n_repeat_words"),
-        _let(lines, judged).alias("lines")))
+        _let(F.split(text, LINE_START), judged).alias("lines")))
 
 
 def verdict(text: Column, max_lost: float = 0.3, min_words: int = 20, max_repeated_pct: int = 30) -> Column:
@@ -115,7 +142,7 @@ def judge(docs: DataFrame, max_lost: float = 0.3, min_words: int = 20, max_repea
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, lost_chars and clean_text (the text without failing lines).  A null text counts as
-    empty and is rejected; null and repeated ids are returned as they come, one row per input
+    empty and is rejected; very long ones are judged whole; null and repeated ids are returned as they come, one row per input
     row; an empty table gives an empty result.
     """
     return docs.select("doc_id", verdict(F.col("text"), max_lost, min_words, max_repeated_pct).alias("v")).select("doc_id", "v.*")
