@@ -89,8 +89,9 @@ def line_fails(line: Column) -> Column:
     """True where a line by itself breaks a punctuation, navigation or boilerplate rule; blank lines pass."""
     n_words = F.size(words_of(line))
     decorated = F.regexp_count(line, F.lit(DECORATED))
-    unpunctuated = (n_words >= KEYWORDS) & ~line.rlike(r"\p{IsPunctuation}")
-    return ((F.regexp_count(line, F.lit(SEPARATOR)) >= 2) | (F.length(line) < 200) & line.rlike(BOILERPLATE) | (decorated * 3 > n_words)
+    # Words are counted last, as few lines need it.
+    unpunctuated = ~line.rlike(r"\p{IsPunctuation}") & (n_words >= KEYWORDS)
+    return ((F.regexp_count(line, F.lit(SEPARATOR)) >= 2) | (F.length(line) < 200) & line.rlike(BOILERPLATE) | (decorated > 0) & (decorated * 3 > n_words)
             | unpunctuated)
 
 
