@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from tidemark.llm.components import components
-from tidemark.llm.jaccard_join import linked, near_duplicates, regions
+from tidemark.llm.jaccard_join import SIGNED, _in_one_region, linked, near_duplicates, regions
 
 
 def expected(rows):
@@ -88,3 +88,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_documents_table(spark, sf001):
     check(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+
+
+def test_regions_are_shuffled_once(spark):
+    signed = spark.createDataFrame([(1, 5, 30, [7, 8]), (2, 5, 10, [8, 9]), (3, 5, 20, [8]), (4, 0, None, []), (5, 5, 10, [8, 9])], SIGNED)
+    links = _in_one_region(signed)
+    assert sorted(map(tuple, links.collect())) == [(20, 10), (30, 10)]
+    assert links._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
