@@ -4,7 +4,7 @@ import datetime as dt
 
 from tidemark.operators.windows import rows_per_grid_window, window_filter
 from tidemark.plans import load as P
-from tidemark.sources.extraction import select_window_rows
+from tidemark.sources.extraction import run_for_window, select_rows_by_query, select_window_rows
 from tidemark.sources.tables import read_table
 
 
@@ -42,3 +42,19 @@ def test_grid_counts_have_no_range_join(spark, sf001):
                                   3600, 1462, 3 * 3600, distinct_col="id")
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_queries_of_many_objects_share_their_scans(spark, sf001):
+    select = "SELECT t.id, to_char(t.{0}, 'YYYY-MM-DD') AS date FROM public.tb_{1} AS t WHERE t.{0} >= '%(start)s' AND t.{0} < '%(end)s'"
+    rules = ["", " AND t.option <> 'option 9'", " AND coalesce(t.description, '') NOT LIKE 'a%%' OR t.id IS NULL AND t.code < 0"]
+    queries = {i: select.format("created_at" if i % 4 == 3 else "updated_at", i) + rules[i % 3] for i in range(24)}
+    day = dt.datetime(2023, 11, 1)
+    windows = spark.createDataFrame([(i, i, day, day + dt.timedelta(hours=1 + i)) for i in queries],
+                                    "batch_id bigint, object_id bigint, window_start timestamp_ntz, window_end timestamp_ntz")
+    source = read_table(spark, sf001, "source_rows")
+    rows = select_rows_by_query(spark, source, queries, windows, ["batch_id"])
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("source_rows.parquet") == 2
+    got = {r.batch_id: r["count"] for r in rows.groupBy("batch_id").count().collect()}
+    for i in (0, 1, 2, 3, 7, 23):
+        end = str(day + dt.timedelta(hours=1 + i))
+        assert got.get(i, 0) == run_for_window(spark, source, queries[i], str(day), end).count() > 0
