@@ -56,3 +56,14 @@ def test_latest_complete_answer_of_each_window_counts(spark):
     sources = spark.createDataFrame([(7, "endpoint"), (8, "file")], "id bigint, type string")
     got = endpoint_records(latest_answers(responses, sources)).collect()
     assert sorted((r.resource, str(r.id), r.rate, r.problem) for r in got) == [("r", "1", 2.5, None), ("r", "2", None, "unreadable rate"), ("r", "None", 1.0, "no id")]
+
+
+def test_differing_rows_are_counted_without_shuffling_them(spark):
+    from tidemark.sources.files import multiset_difference
+
+    nan, schema = float("nan"), "x string, y string, z double"
+    a = [("a", None, 1.0), (None, "a", 1.0), ("b", "b", nan), ("c", "c", 0.0), ("d", "", None), ("d", "", None), ("long " * 200, "e", 1.0)]
+    b = [("a", None, 1.0), ("a", None, 1.0), ("b", "b", nan), ("c", "c", -0.0), ("d", "", None), ("d", None, None)]
+    left, right = spark.createDataFrame(a, schema), spark.createDataFrame(b, schema)
+    assert multiset_difference(left, right) == left.exceptAll(right).count() + right.exceptAll(left).count() == 5
+    assert multiset_difference(left, left) == multiset_difference(left.limit(0), right.limit(0)) == 0
