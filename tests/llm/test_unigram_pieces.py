@@ -1,8 +1,11 @@
 import math
 import os
+import zlib
 
+import numpy as np
 import pytest
 
+from tidemark.llm import queries
 from tidemark.llm.unigram_pieces import SPACE, PieceModel, WordEncoder, encode
 
 
@@ -39,3 +42,11 @@ def test_texts_come_back(spark, sf001, odd_docs, no_docs):
 def test_words_together_and_alone_agree(model):
     words = [w.encode() for w in ("", "a", SPACE, "_of", f"{SPACE}information", "\0\0", "ßéñ日本", "zq" * 20, "\U0001f600")]
     assert model._encode_together(words) == [model._encode_one(w) for w in words]
+
+
+def test_the_query_returns_the_pieces(spark, model, tmp_path):
+    texts = {1: "the cat sat", 2: "", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in queries.unigram_pieces(spark, str(tmp_path)).collect():
+        assert model.decode(r.pieces) == (texts[r.doc_id] or "")
+        assert zlib.crc32(np.array(r.pieces, "<u4").tobytes()) == r.ids_crc32
